@@ -19,3 +19,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(tables_dir, name))
+
+
+def stream_path(tables_dir: str, name: str) -> str:
+    """Path of one stored table usable as a file-stream source: a glob that
+    matches exactly that table's file (stream sources need a directory or a
+    pattern, not a bare file)."""
+    return f"{tables_dir.rstrip('/')}/[{name[0]}]{name[1:]}.parquet"
