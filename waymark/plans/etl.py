@@ -216,3 +216,164 @@ def register_location_table(spark: SparkSession, tables_dir: str, table_name: st
     table = sinks.register_partitioned_table(spark, table_name, path, LOCATION_TABLE_DDL,
                                              sinks.EVENT_PARTITIONS)
     return table.select(*[c.split(" ")[0] for c in LOCATION_TABLE_DDL.split(", ")])
+
+
+# Reference SQL (DuckDB dialect, raw tables as views named after them) for
+# the queries above whose result plain SQL states exactly. Tests compare
+# each query with its statement.
+
+_DATE_PARTS_SQL = """
+       strftime(epoch_ms(timestamp), '%Y-%m-%d %H:%M:%S') AS event_datetime,
+       CAST(year(epoch_ms(timestamp)) AS INTEGER) AS year,
+       CAST(month(epoch_ms(timestamp)) AS INTEGER) AS month,
+       CAST(day(epoch_ms(timestamp)) AS INTEGER) AS day,
+       CAST(hour(epoch_ms(timestamp)) AS INTEGER) AS hour"""
+
+
+def _int_text_sql(key: str) -> str:
+    return (f"CASE WHEN regexp_full_match(metadata['{key}'], '[+-]?[0-9]+') "
+            f"THEN TRY_CAST(metadata['{key}'] AS INTEGER) END AS {key}")
+
+
+def location_events_sql(source: str = "game_events") -> str:
+    return f"""
+SELECT timestamp, user_id, session_id, device_info.platform AS platform,
+       device_info.app_version AS app_version, location.latitude AS latitude,
+       location.longitude AS longitude, location.accuracy AS accuracy, location.speed AS speed,
+       {_int_text_sql('tile_x')}, {_int_text_sql('tile_y')}, {_int_text_sql('tile_z')},
+       coalesce(metadata['event_type'], metadata['exploration_type']) AS exploration_type,
+       TRY_CAST(metadata['movement_speed'] AS DOUBLE) AS movement_speed,{_DATE_PARTS_SQL}
+FROM {source} WHERE event_type = 'location_exploration'"""
+
+
+def user_actions_sql(source: str = "game_events") -> str:
+    return f"""
+SELECT timestamp, user_id, session_id, device_info.platform AS platform,
+       device_info.app_version AS app_version, metadata['action_type'] AS action_type,
+       CAST(to_json(metadata) AS VARCHAR) AS metadata_json,{_DATE_PARTS_SQL}
+FROM {source} WHERE event_type = 'user_action'"""
+
+
+def suspicious_activities_sql(source: str = "game_events") -> str:
+    return f"""
+SELECT timestamp, user_id, session_id, device_info.platform AS platform,
+       location.latitude AS latitude, location.longitude AS longitude,
+       metadata['suspicious_type'] AS suspicious_type,
+       TRY_CAST(metadata['risk_score'] AS DOUBLE) AS risk_score,
+       CAST(to_json(metadata) AS VARCHAR) AS fraud_details,{_DATE_PARTS_SQL}
+FROM {source} WHERE event_type = 'suspicious_activity'"""
+
+
+_SK = "user_id, session_id, platform, year, month, day"
+
+
+def session_location_metrics_sql(source: str = "game_events") -> str:
+    return f"""
+WITH loc AS ({location_events_sql(source)})
+SELECT {_SK}, min(timestamp) AS session_start, max(timestamp) AS session_end,
+       count(*) AS tiles_explored,
+       count(DISTINCT [tile_x, tile_y, tile_z]) FILTER (
+           WHERE tile_x IS NOT NULL AND tile_y IS NOT NULL AND tile_z IS NOT NULL) AS unique_tiles,
+       avg(movement_speed) AS avg_movement_speed, max(movement_speed) AS max_movement_speed,
+       min(latitude) AS min_lat, max(latitude) AS max_lat,
+       min(longitude) AS min_lng, max(longitude) AS max_lng,
+       (max(timestamp) - min(timestamp)) / 60000.0 AS session_duration_minutes,
+       count(DISTINCT [tile_x, tile_y, tile_z]) FILTER (
+           WHERE tile_x IS NOT NULL AND tile_y IS NOT NULL AND tile_z IS NOT NULL)
+         / greatest(count(*), 1) AS exploration_efficiency
+FROM loc GROUP BY {_SK}"""
+
+
+def session_action_metrics_sql(source: str = "game_events") -> str:
+    return f"""
+WITH act AS ({user_actions_sql(source)})
+SELECT {_SK}, count(*) AS total_actions, count(DISTINCT action_type) AS unique_action_types,
+       coalesce(list(action_type ORDER BY timestamp, action_type) FILTER (WHERE action_type IS NOT NULL),
+                []::VARCHAR[]) AS action_sequence
+FROM act GROUP BY {_SK}"""
+
+
+def session_metrics_sql(source: str = "game_events") -> str:
+    return f"""
+WITH l AS ({session_location_metrics_sql(source)}),
+     a AS ({session_action_metrics_sql(source)})
+SELECT l.*, coalesce(a.total_actions, 0) AS total_actions,
+       coalesce(a.unique_action_types, 0) AS unique_action_types, a.action_sequence
+FROM l LEFT JOIN a ON l.user_id = a.user_id AND l.session_id = a.session_id AND l.platform = a.platform
+     AND l.year = a.year AND l.month = a.month AND l.day = a.day"""
+
+
+def daily_user_metrics_sql(source: str = "game_events") -> str:
+    return f"""
+WITH s AS ({session_metrics_sql(source)})
+SELECT user_id, platform, year, month, day,
+       count(session_id) AS daily_sessions,
+       CAST(sum(tiles_explored) AS BIGINT) AS daily_tiles_explored,
+       CAST(sum(unique_tiles) AS BIGINT) AS daily_unique_tiles,
+       sum(session_duration_minutes) AS daily_play_time_minutes,
+       avg(exploration_efficiency) AS avg_exploration_efficiency,
+       max(max_movement_speed) AS max_daily_speed,
+       CAST(sum(total_actions) AS BIGINT) AS daily_total_actions,
+       min(session_start) AS first_activity, max(session_end) AS last_activity,
+       CAST(sum(tiles_explored) AS BIGINT) / greatest(sum(session_duration_minutes), 1.0) AS tiles_per_minute,
+       CASE WHEN year IS NOT NULL AND month IS NOT NULL AND day IS NOT NULL
+            THEN strftime(make_date(year, month, day), '%Y-%m-%d') END AS date
+FROM s GROUP BY user_id, platform, year, month, day"""
+
+
+def _arrivals_sql(day: str) -> str:
+    return (f"(SELECT * FROM game_events WHERE received_at >= TIMESTAMPTZ '{day} 00:00:00+00' "
+            f"AND received_at < TIMESTAMPTZ '{day} 00:00:00+00' + INTERVAL 1 DAY)")
+
+
+def _in_day_sql(day: str) -> str:
+    start, end = day_bounds_ms(day)
+    return f"(SELECT * FROM {_arrivals_sql(day)} WHERE timestamp >= {start} AND timestamp < {end})"
+
+
+READ_EVENTS_SQL = f"""
+SELECT event_type, timestamp, user_id, session_id, device_info, location, metadata
+FROM {_arrivals_sql(DEFAULT_DAY)}"""
+
+OUT_OF_DAY_EVENTS_SQL = f"""
+SELECT user_id, session_id, event_type, timestamp, received_at,
+       strftime(epoch_ms(timestamp), '%Y-%m-%d') AS event_date,
+       CASE WHEN timestamp IS NULL THEN 'no_timestamp'
+            WHEN strftime(epoch_ms(timestamp), '%Y-%m-%d') < '{DEFAULT_DAY}' THEN 'before_day'
+            ELSE 'after_day' END AS reason
+FROM {_arrivals_sql(DEFAULT_DAY)}
+WHERE timestamp IS NULL OR strftime(epoch_ms(timestamp), '%Y-%m-%d') <> '{DEFAULT_DAY}'"""
+
+LOCATION_EVENTS_SQL = location_events_sql()
+USER_ACTIONS_SQL = user_actions_sql()
+SUSPICIOUS_ACTIVITIES_SQL = suspicious_activities_sql()
+SESSION_LOCATION_METRICS_SQL = session_location_metrics_sql()
+SESSION_ACTION_METRICS_SQL = session_action_metrics_sql()
+SESSION_METRICS_SQL = session_metrics_sql()
+DAILY_USER_METRICS_SQL = daily_user_metrics_sql()
+DAILY_EVENT_ETL_SQL = daily_user_metrics_sql(_in_day_sql(DEFAULT_DAY))
+
+SERVING_LOCATIONS_SQL = f"""
+SELECT timestamp AS __time, user_id, platform, latitude, longitude, tile_x, tile_y, tile_z,
+       movement_speed, accuracy FROM ({LOCATION_EVENTS_SQL})"""
+
+SERVING_ACTIONS_SQL = f"""
+SELECT timestamp AS __time, user_id, platform, action_type, app_version FROM ({USER_ACTIONS_SQL})"""
+
+SERVING_SUSPICIOUS_SQL = f"""
+SELECT timestamp AS __time, user_id, platform, suspicious_type, risk_score, latitude, longitude
+FROM ({SUSPICIOUS_ACTIVITIES_SQL})"""
+
+SERVING_DAILY_SQL = f"""
+SELECT epoch_ms(CAST(strptime(date, '%Y-%m-%d') AS TIMESTAMP)) AS __time, user_id, platform,
+       daily_sessions, daily_tiles_explored, daily_unique_tiles, daily_play_time_minutes,
+       tiles_per_minute, max_daily_speed
+FROM ({DAILY_USER_METRICS_SQL})"""
+
+SERVING_EXTRACTS_SQL = f"""
+SELECT 'locations' AS extract, count(*) AS rows FROM ({location_events_sql(_in_day_sql(DEFAULT_DAY))})
+UNION ALL SELECT 'actions', count(*) FROM ({user_actions_sql(_in_day_sql(DEFAULT_DAY))})
+UNION ALL SELECT 'suspicious', count(*) FROM ({suspicious_activities_sql(_in_day_sql(DEFAULT_DAY))})
+UNION ALL SELECT 'daily', count(*) FROM ({daily_user_metrics_sql(_in_day_sql(DEFAULT_DAY))})"""
+
+REGISTER_LOCATION_TABLE_SQL = LOCATION_EVENTS_SQL
