@@ -220,3 +220,145 @@ def erase_users(spark: SparkSession, tables_dir: str, users: list[str] | None =
         after = int(obs.get["n"])
         rows.append((name, before, before - after, after))
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_removed bigint, rows_after bigint")
+
+
+# Reference SQL (DuckDB dialect) stated with self-joins over fix ranks.
+
+_RANKED_SQL = """
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY timestamp, seq) AS rn
+  FROM gps_fixes WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+legs AS (
+  SELECT a.*, p.latitude AS prev_lat, p.longitude AS prev_lon, p.timestamp AS prev_ts,
+         CASE WHEN p.seq IS NOT NULL THEN 2 * 6371.0 * asin(sqrt(least(greatest(
+             pow(sin(radians(a.latitude - p.latitude) / 2), 2)
+             + cos(radians(p.latitude)) * cos(radians(a.latitude))
+               * pow(sin(radians(a.longitude - p.longitude) / 2), 2), 0.0), 1.0))) END AS distance_km,
+         (a.timestamp - p.timestamp) / 1000.0 AS dt_s
+  FROM ranked a LEFT JOIN ranked p ON p.user_id = a.user_id AND p.rn = a.rn - 1),
+speeds AS (SELECT *, CASE WHEN dt_s > 0 THEN distance_km / (dt_s / 3600.0) END AS speed_kmh FROM legs)"""
+
+DEVICE_IMPOSSIBLE_SPEED_SQL = f"""WITH {_RANKED_SQL}
+SELECT seq, user_id, timestamp, speed_kmh, distance_km, dt_s AS time_diff_seconds,
+       'impossible_speed' AS reason, least(90.0, speed_kmh) AS risk_score
+FROM speeds WHERE speed_kmh > 50 AND dt_s > 5"""
+
+DEVICE_POOR_ACCURACY_SQL = f"""WITH {_RANKED_SQL}
+SELECT seq, user_id, timestamp, accuracy, 100.0 AS threshold, 'poor_accuracy' AS reason, 30.0 AS risk_score
+FROM ranked WHERE accuracy > 100"""
+
+_DUPLICATES_SQL = """
+dups AS (
+  SELECT a.seq, count(*) FILTER (WHERE abs(b.latitude - a.latitude) < 0.000001
+                                   AND abs(b.longitude - a.longitude) < 0.000001) AS duplicate_count
+  FROM ranked a JOIN ranked b ON b.user_id = a.user_id AND b.rn BETWEEN a.rn - 99 AND a.rn
+  WHERE a.rn >= 5 GROUP BY a.seq)"""
+
+DEVICE_IDENTICAL_COORDINATES_SQL = f"""WITH {_RANKED_SQL}, {_DUPLICATES_SQL}
+SELECT r.seq, r.user_id, r.timestamp, CAST(d.duplicate_count AS INTEGER) AS duplicate_count,
+       'identical_coordinates' AS reason, 70.0 AS risk_score
+FROM ranked r JOIN dups d ON d.seq = r.seq WHERE d.duplicate_count > 3"""
+
+DEVICE_TELEPORTATION_SQL = f"""WITH {_RANKED_SQL}
+SELECT seq, user_id, timestamp, distance_km, dt_s AS time_diff_seconds,
+       CAST(prev_lat AS VARCHAR) || ',' || CAST(prev_lon AS VARCHAR) AS from_position,
+       CAST(latitude AS VARCHAR) || ',' || CAST(longitude AS VARCHAR) AS to_position,
+       'teleportation' AS reason, 95.0 AS risk_score
+FROM speeds WHERE distance_km > 1 AND dt_s < 2"""
+
+LOCATION_VERDICTS_SQL = f"""WITH {_RANKED_SQL}, {_DUPLICATES_SQL},
+checks AS (
+  SELECT s.seq, s.user_id, s.timestamp, s.latitude, s.longitude,
+         list_filter([
+           CASE WHEN s.speed_kmh > 50 AND s.dt_s > 5
+                THEN {{'nrisk': -least(90.0, s.speed_kmh), 'o': 0, 'reason': 'impossible_speed'}} END,
+           CASE WHEN s.accuracy > 100 THEN {{'nrisk': -30.0, 'o': 1, 'reason': 'poor_accuracy'}} END,
+           CASE WHEN d.duplicate_count > 3 THEN {{'nrisk': -70.0, 'o': 2, 'reason': 'identical_coordinates'}} END,
+           CASE WHEN s.distance_km > 1 AND s.dt_s < 2 THEN {{'nrisk': -95.0, 'o': 3, 'reason': 'teleportation'}} END
+         ], lambda x: x IS NOT NULL) AS failed
+  FROM speeds s LEFT JOIN dups d ON d.seq = s.seq)
+SELECT seq, user_id, timestamp, latitude, longitude, len(failed) > 0 AS is_suspicious,
+       CASE WHEN len(failed) > 0 THEN list_sort(failed, 'ASC')[1].reason ELSE 'location_valid' END AS reason,
+       CASE WHEN len(failed) > 0 THEN -list_sort(failed, 'ASC')[1].nrisk ELSE 0.0 END AS risk_score,
+       [f.reason for f in failed] AS failed_checks
+FROM checks"""
+
+_PATTERNS_SQL = f"""WITH {_RANKED_SQL},
+win AS (
+  SELECT a.seq, avg(b.timestamp - b.prev_ts) AS avg_interval_ms,
+         var_pop(b.timestamp - b.prev_ts) AS interval_variance,
+         bool_and(b.distance_km > 0 AND b.distance_km < 0.001) AS unnatural_precision
+  FROM legs a JOIN legs b ON b.user_id = a.user_id AND b.rn BETWEEN a.rn - 18 AND a.rn AND b.rn > 1
+  WHERE a.rn >= 10 GROUP BY a.seq),
+firsts AS (
+  SELECT a.seq,
+         bool_and(abs(p.latitude - q.latitude) < 0.0001 AND abs(p.longitude - q.longitude) < 0.0001) AS repetitive
+  FROM ranked a
+  JOIN ranked p ON p.user_id = a.user_id AND p.rn BETWEEN greatest(a.rn - 19, 1) AND greatest(a.rn - 19, 1) + 2
+  JOIN ranked q ON q.user_id = a.user_id AND q.rn = p.rn + 3
+  WHERE a.rn >= 6 GROUP BY a.seq)"""
+
+MOVEMENT_PATTERNS_SQL = f"""{_PATTERNS_SQL}
+SELECT r.seq, r.user_id, r.timestamp, w.avg_interval_ms, w.interval_variance,
+       w.interval_variance < 100 AS perfect_timing, w.unnatural_precision
+FROM ranked r JOIN win w ON w.seq = r.seq"""
+
+REPETITIVE_MOVEMENT_SQL = f"""{_PATTERNS_SQL}
+SELECT r.seq, r.user_id, r.timestamp, f.repetitive FROM ranked r JOIN firsts f ON f.seq = r.seq"""
+
+AUTOMATION_DETECTED_SQL = f"""{_PATTERNS_SQL},
+flag AS (
+  SELECT r.seq, r.user_id, r.timestamp, r.rn,
+         coalesce(w.interval_variance < 100, false) OR coalesce(w.unnatural_precision, false)
+           OR coalesce(f.repetitive, false) AS hit
+  FROM ranked r LEFT JOIN win w ON w.seq = r.seq LEFT JOIN firsts f ON f.seq = r.seq)
+SELECT seq, user_id, timestamp, rn >= 10 AND hit AS is_suspicious,
+       CASE WHEN rn < 10 THEN 'insufficient_data' WHEN hit THEN 'automation_detected'
+            ELSE 'human_behavior' END AS reason,
+       CASE WHEN rn >= 10 AND hit THEN 95.0 ELSE 0.0 END AS risk_score
+FROM flag"""
+
+_TILE_SQL = """
+CAST(floor((0.5 + longitude / 360.0) * 131072) AS INTEGER) AS tile_x,
+CAST(floor((0.5 - ln((1 + least(greatest(sin(radians(latitude)), -0.9999), 0.9999))
+                   / (1 - least(greatest(sin(radians(latitude)), -0.9999), 0.9999))) / (4 * pi())) * 131072)
+     AS INTEGER) AS tile_y,
+17 AS tile_z"""
+
+ASSIGN_TILES_SQL = f"""
+SELECT seq, user_id, tile_x, tile_y, tile_z, tile_x || '-' || tile_y || '-' || tile_z AS tile_id
+FROM (SELECT seq, user_id, {_TILE_SQL} FROM gps_fixes
+      WHERE latitude IS NOT NULL AND longitude IS NOT NULL)"""
+
+SNAP_TO_TILES_SQL = f"""
+SELECT DISTINCT tile_x, tile_y, tile_z,
+       degrees(atan(sinh(pi() * (1 - (2 * tile_y + 1) / 131072.0)))) AS anchor_lat,
+       360.0 * tile_x / 131072.0 - 180 AS anchor_lng
+FROM ({ASSIGN_TILES_SQL})"""
+
+CLASSIFY_TILE_VISITS_SQL = f"""
+WITH t AS (SELECT seq, user_id, timestamp, {_TILE_SQL} FROM gps_fixes
+           WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+firsts AS (SELECT user_id, tile_x, tile_y, tile_z, arg_min(seq, (timestamp, seq)) AS first_seq
+           FROM t GROUP BY ALL)
+SELECT t.seq, t.user_id, t.timestamp, t.tile_x, t.tile_y, t.tile_z,
+       f.first_seq = t.seq AND NOT EXISTS (
+         SELECT 1 FROM known_tiles k WHERE k.user_id = t.user_id AND k.tile_x = t.tile_x
+            AND k.tile_y = t.tile_y AND k.tile_z = t.tile_z) AS first_visit
+FROM t JOIN firsts f USING (user_id, tile_x, tile_y, tile_z)"""
+
+EXPLORED_COUNTS_SQL = f"""
+WITH v AS ({CLASSIFY_TILE_VISITS_SQL}),
+tiles AS (SELECT user_id, tile_x, tile_y, tile_z FROM v WHERE first_visit
+          UNION SELECT user_id, tile_x, tile_y, tile_z FROM known_tiles)
+SELECT user_id, count(*) AS explored_points FROM tiles GROUP BY user_id"""
+
+ADMIT_FIXES_SQL = """
+SELECT g.seq, g.user_id, g.device_id, g.session_id, g.platform, g.timestamp, g.latitude, g.longitude,
+       CASE WHEN g.accuracy IS NULL OR g.accuracy = 0 THEN 50.0 ELSE g.accuracy END AS accuracy,
+       g.speed, g.received_at
+FROM gps_fixes g
+WHERE g.latitude IS NOT NULL AND g.longitude IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM player_devices d WHERE d.device_id = g.device_id AND d.upload_consent = false)
+  AND NOT EXISTS (SELECT 1 FROM blocked_regions r WHERE g.latitude BETWEEN r.min_lat AND r.max_lat
+                  AND g.longitude BETWEEN r.min_lng AND r.max_lng)"""
