@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waymark.operators import curated as C
 from waymark.operators import dashboard as D
+from waymark.plans import etl
 from waymark.sources.tables import read_table
 
 DEFAULT_AS_OF = "2026-03-30T00:00:00Z"
@@ -97,3 +98,111 @@ def top_n_values(spark: SparkSession, tables_dir: str, datasource: str = "user_a
     interval = D.Interval.between(start, end) if (start or end) else None
     top = D.top_n(_source(spark, tables_dir, datasource), dimension, metric, n, interval)
     return top.select(top[dimension].cast("string").alias("value"), "events", "unique_users")
+
+
+# Reference SQL (DuckDB dialect) for the default parameters.
+
+def _window_sql(hours: int = 24) -> str:
+    end = D.parse_instant_ms(DEFAULT_AS_OF)
+    return f"timestamp >= {end - hours * 3_600_000} AND timestamp < {end}"
+
+
+def _curated(name: str) -> str:
+    return {"location_events": etl.LOCATION_EVENTS_SQL, "user_actions": etl.USER_ACTIONS_SQL,
+            "suspicious_activities": etl.SUSPICIOUS_ACTIVITIES_SQL}[name]
+
+
+OVERVIEW_SQL = f"""
+SELECT count(DISTINCT user_id) FILTER (WHERE event_type = 'location_exploration') AS daily_active_users,
+       count(*) FILTER (WHERE event_type = 'location_exploration') AS total_events,
+       count(*) FILTER (WHERE event_type = 'suspicious_activity') AS fraud_alerts,
+       coalesce(avg(TRY_CAST(metadata['risk_score'] AS DOUBLE)) FILTER (WHERE event_type = 'suspicious_activity'),
+                0.0) AS avg_risk_score,
+       coalesce(sum(TRY_CAST(metadata['risk_score'] AS DOUBLE)) FILTER (WHERE event_type = 'suspicious_activity'),
+                0.0) AS total_risk
+FROM game_events WHERE {_window_sql()}"""
+
+PLATFORM_DISTRIBUTION_SQL = f"""
+SELECT platform, count(DISTINCT user_id) AS unique_users, count(*) AS events
+FROM ({_curated('location_events')}) WHERE {_window_sql()}
+GROUP BY platform ORDER BY unique_users DESC, platform ASC NULLS FIRST LIMIT 10"""
+
+USER_ACTIVITY_SQL = f"""
+WITH w AS (SELECT * FROM ({_curated('location_events')}) WHERE {_window_sql()}),
+pos AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY timestamp, latitude, longitude) AS rn
+        FROM w WHERE user_id IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL),
+legs AS (
+  SELECT a.timestamp, 2 * 6371.0 * asin(sqrt(least(greatest(
+             pow(sin(radians(a.latitude - p.latitude) / 2), 2)
+             + cos(radians(p.latitude)) * cos(radians(a.latitude))
+               * pow(sin(radians(a.longitude - p.longitude) / 2), 2), 0.0), 1.0))) AS km
+  FROM pos a JOIN pos p ON p.user_id = a.user_id AND p.rn = a.rn - 1),
+dist AS (SELECT date_trunc('hour', epoch_ms(timestamp)) AS bucket_start, sum(km) AS km FROM legs GROUP BY 1)
+SELECT date_trunc('hour', epoch_ms(w.timestamp)) AS bucket_start, count(*) AS events,
+       count(DISTINCT w.user_id) AS active_users, count(*) AS tiles_explored,
+       coalesce(any_value(d.km), 0.0) AS distance_covered
+FROM w LEFT JOIN dist d ON d.bucket_start = date_trunc('hour', epoch_ms(w.timestamp))
+GROUP BY 1"""
+
+FEATURE_USAGE_SQL = f"""
+SELECT action_type, count(*) AS events, count(DISTINCT user_id) AS unique_users
+FROM ({_curated('user_actions')}) WHERE {_window_sql()}
+GROUP BY action_type ORDER BY events DESC, action_type ASC NULLS FIRST LIMIT 20"""
+
+FRAUD_TIMELINE_SQL = f"""
+SELECT date_trunc('hour', epoch_ms(timestamp)) AS bucket_start, count(*) AS alerts,
+       count(DISTINCT user_id) AS flagged_users, max(risk_score) AS max_risk_score,
+       coalesce(sum(risk_score), 0.0) AS total_risk
+FROM ({_curated('suspicious_activities')}) WHERE {_window_sql()} GROUP BY 1"""
+
+TOP_SUSPICIOUS_TYPES_SQL = f"""
+SELECT suspicious_type, count(*) AS alerts, coalesce(sum(risk_score), 0.0) AS total_risk
+FROM ({_curated('suspicious_activities')}) WHERE {_window_sql()}
+GROUP BY suspicious_type ORDER BY alerts DESC, suspicious_type ASC NULLS FIRST LIMIT 10"""
+
+HIGH_RISK_USERS_SQL = f"""
+SELECT user_id, sum(risk_score) AS total_risk, count(*) AS alerts
+FROM ({_curated('suspicious_activities')})
+WHERE {_window_sql()} AND risk_score >= 70 AND user_id IS NOT NULL
+GROUP BY user_id ORDER BY total_risk DESC, user_id ASC LIMIT 20"""
+
+AB_TEST_RESULTS_SQL = f"""
+SELECT strftime(epoch_ms(timestamp), '%Y-%m-%d') AS date, metadata['variant_name'] AS variant_name,
+       count(*) AS events, count(DISTINCT user_id) AS unique_users,
+       count(*) FILTER (WHERE metadata['action_type'] = 'ab_test_conversion') AS conversions
+FROM game_events
+WHERE event_type = 'user_action' AND {_window_sql(24 * 7)} AND metadata['test_name'] = 'map_theme'
+GROUP BY 1, 2"""
+
+HEATMAP_GRID_SQL = f"""
+WITH w AS (SELECT * FROM ({_curated('location_events')})
+           WHERE {_window_sql()} AND latitude IS NOT NULL AND longitude IS NOT NULL),
+t AS (SELECT latitude, longitude,
+        CAST(floor((0.5 + longitude / 360.0) * 131072) AS INTEGER) AS tile_x,
+        CAST(floor((0.5 - ln((1 + least(greatest(sin(radians(latitude)), -0.9999), 0.9999))
+                   / (1 - least(greatest(sin(radians(latitude)), -0.9999), 0.9999))) / (4 * pi())) * 131072)
+             AS INTEGER) AS tile_y FROM w)
+SELECT tile_x, tile_y, 17 AS tile_z, count(*) AS weight, min(latitude) AS min_lat, max(latitude) AS max_lat,
+       min(longitude) AS min_lng, max(longitude) AS max_lng
+FROM t GROUP BY tile_x, tile_y"""
+
+HEATMAP_POINTS_SQL = f"""
+SELECT latitude AS lat, longitude AS lng, 1 AS weight, platform, timestamp
+FROM ({_curated('location_events')})
+WHERE {_window_sql()} AND latitude IS NOT NULL AND longitude IS NOT NULL
+ORDER BY timestamp, user_id NULLS FIRST, latitude, longitude, platform NULLS FIRST LIMIT 1000"""
+
+FILTER_EVENTS_SQL = f"""
+SELECT * FROM ({_curated('suspicious_activities')})
+WHERE timestamp >= {D.parse_instant_ms('2026-03-23T00:00:00Z')} AND timestamp < {D.parse_instant_ms(DEFAULT_AS_OF)}
+  AND suspicious_type = 'location_spoofing' AND risk_score >= 70"""
+
+EVENT_TIMESERIES_SQL = f"""
+SELECT date_trunc('hour', epoch_ms(timestamp)) AS bucket_start, count(*) AS events,
+       count(DISTINCT user_id) AS unique_users
+FROM ({_curated('location_events')}) WHERE timestamp IS NOT NULL GROUP BY 1"""
+
+TOP_N_VALUES_SQL = f"""
+SELECT CAST(action_type AS VARCHAR) AS value, count(*) AS events, count(DISTINCT user_id) AS unique_users
+FROM ({_curated('user_actions')})
+GROUP BY action_type ORDER BY events DESC, action_type ASC NULLS FIRST LIMIT 10"""

@@ -3,6 +3,8 @@ conversion tables."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,8 +80,9 @@ def run_assignment_job(spark: SparkSession, tables_dir: str, store_dir: str, at:
     fresh = X.new_assignments(attrs, tests, at_ms)
     if fresh is not None:
         fresh = fresh.join(stored.select("user_id", "test_name"), on=["user_id", "test_name"], how="left_anti")
-        fresh.write.mode("overwrite").parquet(f"{store_dir}/_new")
-        fresh = spark.read.parquet(f"{store_dir}/_new")
+        run_path = f"{store_dir}/new/run-{uuid.uuid4().hex[:12]}"
+        fresh.write.mode("overwrite").parquet(run_path)
+        fresh = spark.read.parquet(run_path)
         fresh.write.mode("append").parquet(store_path)
         actions = user_action_events(
             fresh, "ab_test_assignment",
@@ -142,3 +145,50 @@ def attribute_conversions(spark: SparkSession, tables_dir: str, out_dir: str | N
 
 def variant_conversion_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.variant_conversion_summary(_conversions(spark, tables_dir), _stored(spark, tables_dir))
+
+
+# Reference SQL (DuckDB dialect).
+
+USER_ATTRIBUTES_SQL = """
+SELECT coalesce(p.user_id, d.user_id) AS user_id, CAST(coalesce(p.level, 0) AS INTEGER) AS level,
+       p.registration_date, p.platform, p.app_version, d.device_id, d.device_model
+FROM player_profiles p
+FULL OUTER JOIN (SELECT * FROM player_devices WHERE user_id IS NOT NULL) d ON p.user_id = d.user_id"""
+
+_CURRENT_SQL = """
+current_cfg AS (SELECT * FROM experiments QUALIFY row_number() OVER (
+    PARTITION BY test_name ORDER BY fetched_at DESC, test_id DESC) = 1)"""
+
+ACTIVE_EXPERIMENTS_SQL = f"""WITH {_CURRENT_SQL}
+SELECT test_name, test_id, traffic_allocation, CAST(len(variants) AS INTEGER) AS variant_count,
+       list_sum([coalesce(v.traffic_weight, 0.0) for v in variants]) AS weight_sum
+FROM current_cfg
+WHERE status = 'active'
+  AND TRY_CAST(start_date AS TIMESTAMPTZ) <= TIMESTAMPTZ '2026-03-16 00:00:00+00'
+  AND TIMESTAMPTZ '2026-03-16 00:00:00+00' <= TRY_CAST(end_date AS TIMESTAMPTZ)"""
+
+_STORED_SQL = """
+stored AS (SELECT DISTINCT ON (user_id, test_name) * FROM assignments)"""
+
+IN_VARIANT_SQL = f"""WITH {_STORED_SQL}, users AS (SELECT DISTINCT user_id FROM ({USER_ATTRIBUTES_SQL}))
+SELECT u.user_id, coalesce(s.variant_name = 'night_mode', false) AS in_variant
+FROM users u LEFT JOIN stored s ON s.user_id = u.user_id AND s.test_name = 'map_theme'"""
+
+RESOLVE_CONFIG_SQL = f"""WITH {_STORED_SQL}, users AS (SELECT DISTINCT user_id FROM ({USER_ATTRIBUTES_SQL}))
+SELECT u.user_id, coalesce(s.config['contrast'], '1') AS value
+FROM users u LEFT JOIN stored s ON s.user_id = u.user_id AND s.test_name = 'map_theme'"""
+
+ATTRIBUTE_CONVERSIONS_SQL = f"""WITH {_STORED_SQL}
+SELECT c.user_id, c.test_name, s.variant_id, s.variant_name, c.metric_name,
+       coalesce(c.value, 1.0) AS value, c.timestamp
+FROM conversion_calls c JOIN stored s ON s.user_id = c.user_id AND s.test_name = c.test_name
+WHERE s.assignment_timestamp <= c.timestamp"""
+
+VARIANT_CONVERSION_SUMMARY_SQL = f"""WITH {_STORED_SQL}, conv AS ({ATTRIBUTE_CONVERSIONS_SQL}),
+assigned AS (SELECT test_name, variant_id, count(DISTINCT user_id) AS assigned_users FROM stored GROUP BY ALL)
+SELECT c.test_name, c.variant_id, c.variant_name, c.metric_name, count(*) AS conversions,
+       count(DISTINCT c.user_id) AS users, sum(c.value) AS total_value, sum(c.value) / count(*) AS mean_value,
+       coalesce(a.assigned_users, 0) AS assigned_users,
+       count(DISTINCT c.user_id) / a.assigned_users AS conversion_rate
+FROM conv c LEFT JOIN assigned a ON a.test_name = c.test_name AND a.variant_id = c.variant_id
+GROUP BY c.test_name, c.variant_id, c.variant_name, c.metric_name, a.assigned_users"""
