@@ -27,7 +27,10 @@ def unpack_uploads(uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
     and booleans as JSON text, objects and arrays as compact JSON in input
     key order. Bodies that are not JSON objects go to ``quarantine`` with
     the reason."""
-    top = uploads.select("batch_id", "received_at", "body", _as_object(F.col("body")).alias("_top"))
+    # Parse each body once; the partition-id column keeps later filters from
+    # being pushed below this projection and parsing the body again.
+    top = uploads.select("batch_id", "received_at", "body", _as_object(F.col("body")).alias("_top"),
+                         F.spark_partition_id().alias("_pid"))
     events_text = F.try_element_at("_top", F.lit("events"))
     is_batch = events_text.isNotNull() & F.ltrim(events_text).startswith("[")
     ok = top.where(F.col("_top").isNotNull())
@@ -38,7 +41,9 @@ def unpack_uploads(uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
     urgent = (ok.where(~is_batch)
               .select(F.lit(None).cast("string").alias("batch_id"), "received_at",
                       F.lit(0).alias("position"), F.col("body").alias("_elem")))
-    elems = batched.unionByName(urgent).where(_as_object(F.col("_elem")).isNotNull())
+    elems = (batched.unionByName(urgent)
+             .select("*", _as_object(F.col("_elem")).alias("_obj"), F.spark_partition_id().alias("_pid"))
+             .where(F.col("_obj").isNotNull()))
     events = elems.select("batch_id", F.col("position").cast("int").alias("position"), "received_at",
                           F.from_json("_elem", EVENT_ENVELOPE).alias("_e")).select(
         "batch_id", "position", "received_at", *[F.col(f"_e.{c}").alias(c) for c in ENVELOPE_COLUMNS])
