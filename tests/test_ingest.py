@@ -75,3 +75,13 @@ def test_decode_job_counts(spark, sf001, scratch):
     assert sum(report.values()) == total and report["valid"] > 0 and report["rejected"] > 0
     q = spark.read.parquet(os.path.join(scratch, "dec", "quarantine"))
     assert q.count() == report["rejected"] and q.where(F.col("reason").isNull()).count() == 0
+
+
+def test_reports_add_up(spark, sf001):
+    total = spark.read.parquet(f"{sf001}/stream_records.parquet").count()
+    report = ingest.decode_report(spark, sf001).collect()
+    assert sum(r["records"] for r in report) == total
+    rejected = sum(r["records"] for r in report if r["status"] == "rejected")
+    assert ingest.record_quarantine(spark, sf001).count() == rejected
+    bodies = spark.read.parquet(f"{sf001}/upload_batches.parquet").count()
+    assert 0 < ingest.upload_quarantine(spark, sf001).count() < bodies

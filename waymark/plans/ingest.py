@@ -60,3 +60,21 @@ def decode_fixes(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     out_dir = out_dir or new_run_folder(spark, "decode")
     run_decode_fixes(spark, tables_dir, out_dir)
     return spark.read.parquet(f"{out_dir}/fixes")
+
+
+def upload_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Received bodies that are not JSON objects, with arrival time and the reason."""
+    return U.unpack_uploads(read_table(spark, tables_dir, "upload_batches"))[1]
+
+
+def record_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream records rejected by decoding: seq_no, data and the reason."""
+    return SR.rejected_records(read_table(spark, tables_dir, "stream_records"))
+
+
+def decode_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of valid, skipped and rejected stream records, with rejections by reason."""
+    classified = SR.classify_records(read_table(spark, tables_dir, "stream_records"))
+    return (classified.groupBy("status", "reason").agg(F.count(F.lit(1)).alias("records"))
+            .orderBy("status", F.asc_nulls_first("reason")))
+

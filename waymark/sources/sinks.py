@@ -14,9 +14,11 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> No
     partitions present in ``df`` (dynamic overwrite), so rerunning one day
     leaves every other day untouched.
 
-    Rows are clustered by the partition columns first, so each task writes few
-    partition folders and files stay large."""
-    (df.repartition(*partition_cols)
+    Rows are first rebalanced on the partition columns: adaptive execution
+    groups each partition folder's rows into few tasks, merges small groups
+    and splits oversized ones (a busy hour is not written by a single task),
+    so files are neither tiny nor huge."""
+    (df.hint("rebalance", *partition_cols)
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_cols)
