@@ -42,7 +42,7 @@ def sf0001() -> str:
 
 @pytest.fixture(scope="session")
 def odd() -> str:
-    path = os.path.join(os.path.dirname(data_root()), "odd")
+    path = os.path.join(data_root(), "odd")
     if not os.path.isdir(path):
         pytest.skip("no odd-rows tables")
     return path

@@ -12,7 +12,7 @@ LOCATION_EXPLORATION = "location_exploration"
 USER_ACTION = "user_action"
 SUSPICIOUS_ACTIVITY = "suspicious_activity"
 
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def meta(key: str) -> Column:

@@ -44,13 +44,16 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster-shared folder named by ``spark.checkpoint.dir``.
 
     Jobs write intermediate tables, outputs and streaming checkpoints below it.
-    When the setting is absent (a local session), a private folder is created
-    and registered as the checkpoint directory.
+    A local session without the setting gets a private folder registered as
+    its checkpoint directory; on a cluster the setting is required, since a
+    machine-local folder is not visible to other executors.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name shared storage for jobs that write")
         root = tempfile.mkdtemp(prefix="waymark-")
         spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():

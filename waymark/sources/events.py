@@ -36,9 +36,9 @@ def read_events(spark: SparkSession, tables_dir: str, day: str,
     The row count is gathered as an observed metric of whatever action runs
     the plan, so reporting it costs no extra pass over the data."""
     df = arrivals_of_day(spark, tables_dir, day).select(*ENVELOPE_COLUMNS)
-    if observation is not None:
-        df = df.observe(observation, F.count(F.lit(1)).alias("rows_read"))
-    return df
+    # Observed metrics reach the caller's Observation, or Spark's query
+    # listeners under the name 'read_events' when none is given.
+    return df.observe(observation or "read_events", F.count(F.lit(1)).alias("rows_read"))
 
 
 def read_event_json(spark: SparkSession, root: str, day: str, multiline: bool = False) -> DataFrame:
