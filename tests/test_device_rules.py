@@ -95,7 +95,7 @@ def test_rapid_exploration_window(spark):
 
 def test_device_hot_key_split_is_exact(spark, sf001):
     gps = spark.read.parquet(f"{sf001}/gps_fixes.parquet")
-    tiny = HotKeySplit(min_hot_rows=50, max_hot_keys=20, rows_per_chunk=60)
+    tiny = HotKeySplit(min_hot_rows=50, max_hot_keys=20, rows_per_chunk=60, min_input_bytes=0)
     a = V.location_verdicts(V.device_features(gps, split=NO_SPLIT))
     b = V.location_verdicts(V.device_features(gps, split=tiny))
     assert sorted(spark_rows(a)[1], key=repr) == sorted(spark_rows(b)[1], key=repr)

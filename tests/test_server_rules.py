@@ -84,7 +84,7 @@ def test_pattern_rules(spark):
 
 def test_hot_key_split_is_exact(spark, sf001):
     gps = spark.read.parquet(f"{sf001}/gps_fixes.parquet")
-    tiny = HotKeySplit(min_hot_rows=50, max_hot_keys=20, rows_per_chunk=40)
+    tiny = HotKeySplit(min_hot_rows=50, max_hot_keys=20, rows_per_chunk=40, min_input_bytes=0)
     plain = R.detect_fraud_alerts(R.rule_features(gps, split=NO_SPLIT))
     split = R.detect_fraud_alerts(R.rule_features(gps, split=tiny))
     assert sorted(spark_rows(plain)[1], key=repr) == sorted(spark_rows(split)[1], key=repr)

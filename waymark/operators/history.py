@@ -41,6 +41,9 @@ class HotKeySplit:
     min_hot_rows: int = 2_000_000
     max_hot_keys: int = 1000
     rows_per_chunk: int = 500_000
+    # Inputs estimated below this size skip the search: they cannot hold a
+    # key large enough to matter, and the search would cost a job.
+    min_input_bytes: int = 256 * 1024 * 1024
     enabled: bool = True
 
 
@@ -57,6 +60,8 @@ def find_hot_keys(df: DataFrame, key: str, time_col: str, split: HotKeySplit,
     shorter than ``min_chunk_ms`` (the longest time look-back)."""
     if not split.enabled:
         return None
+    if split.min_input_bytes > 0 and estimated_bytes(df) < split.min_input_bytes:
+        return None
     stats = (df.where(F.col(time_col).isNotNull())
              .groupBy(key).agg(F.count(F.lit(1)).alias("n"),
                                F.min(time_col).alias("t0"), F.max(time_col).alias("t1"))
@@ -76,6 +81,15 @@ def find_hot_keys(df: DataFrame, key: str, time_col: str, split: HotKeySplit,
     return spark.createDataFrame(rows, f"{key} string, _chunk_ms long")
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` in bytes (no job runs); a
+    very large number when no estimate is available."""
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return 1 << 62
+
+
 def ordered_history(df: DataFrame, key: str, order_cols: list[str], lookback_rows: int,
                     lookback_ms: int = 0, split: HotKeySplit = DEFAULT_SPLIT) -> DataFrame:
     """Lay ``df`` out for exact look-back windows; see the module docstring.

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,43 +58,49 @@ def assign_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 ASSIGNMENT_COLUMNS = ["user_id", "test_name", "variant_id", "variant_name", "assignment_timestamp", "config"]
 
 
+def _read_store(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
 def run_assignment_job(spark: SparkSession, tables_dir: str, store_dir: str, at: str = DEFAULT_AT) -> DataFrame:
     """Keep stored assignments and create new ones for eligible players.
 
-    The assignment store under ``store_dir`` starts as the uploaded
-    ``assignments`` table; new assignments are appended to it together with
-    one ``ab_test_assignment`` action each, so rerunning at the same instant
-    finds them stored and creates nothing new. Returns every resulting
+    Stored assignments are the uploaded ``assignments`` table together with
+    everything earlier runs appended under ``store_dir``. New assignments are
+    appended there, with one ``ab_test_assignment`` action each, so rerunning
+    at the same instant finds them stored and creates nothing new; the
+    uploaded table itself is never rewritten. Returns every resulting
     assignment of the judged players with ``is_new``."""
     at_ms = parse_instant_ms(at)
     store_path = f"{store_dir}/assignments"
-    try:
-        stored_src = spark.read.parquet(store_path)
-    except Exception:
-        stored_src = _t(spark, tables_dir, "assignments").select(*ASSIGNMENT_COLUMNS)
-        stored_src.write.mode("overwrite").parquet(store_path)
-        stored_src = spark.read.parquet(store_path)
+    stored_src = _t(spark, tables_dir, "assignments").select(*ASSIGNMENT_COLUMNS)
+    appended = _read_store(spark, store_path)
+    if appended is not None:
+        stored_src = stored_src.unionByName(appended.select(*ASSIGNMENT_COLUMNS))
     attrs = _attributes(spark, tables_dir)
     users = attrs.select("user_id").distinct()
     stored = X.stored_assignments(stored_src).join(users, on="user_id", how="left_semi")
     tests = X.load_configs(_t(spark, tables_dir, "experiments"))
     fresh = X.new_assignments(attrs, tests, at_ms)
-    if fresh is not None:
-        fresh = fresh.join(stored.select("user_id", "test_name"), on=["user_id", "test_name"], how="left_anti")
-        run_path = f"{store_dir}/new/run-{uuid.uuid4().hex[:12]}"
-        fresh.write.mode("overwrite").parquet(run_path)
-        fresh = spark.read.parquet(run_path)
-        fresh.write.mode("append").parquet(store_path)
-        actions = user_action_events(
-            fresh, "ab_test_assignment",
-            {"test_name": F.col("test_name"), "variant_id": F.col("variant_id"),
-             "variant_name": F.col("variant_name"),
-             "assignment_timestamp": F.col("assignment_timestamp").cast("string")},
-            timestamp=F.col("assignment_timestamp"))
-        actions.write.mode("append").parquet(f"{store_dir}/events")
-        result = stored.withColumn("is_new", F.lit(False)).unionByName(fresh.withColumn("is_new", F.lit(True)))
-    else:
-        result = stored.withColumn("is_new", F.lit(False))
+    if fresh is None:
+        return stored.withColumn("is_new", F.lit(False)).select(*ASSIGNMENT_COLUMNS, "is_new")
+    fresh = fresh.join(stored.select("user_id", "test_name"), on=["user_id", "test_name"], how="left_anti")
+    # Each run appends its own partition of the store, read back as this
+    # run's new assignments.
+    run_path = f"{store_path}/run={uuid.uuid4().hex[:12]}"
+    fresh.write.mode("overwrite").parquet(run_path)
+    fresh = spark.read.parquet(run_path)
+    actions = user_action_events(
+        fresh, "ab_test_assignment",
+        {"test_name": F.col("test_name"), "variant_id": F.col("variant_id"),
+         "variant_name": F.col("variant_name"),
+         "assignment_timestamp": F.col("assignment_timestamp").cast("string")},
+        timestamp=F.col("assignment_timestamp"))
+    actions.write.mode("append").parquet(f"{store_dir}/events")
+    result = stored.withColumn("is_new", F.lit(False)).unionByName(fresh.withColumn("is_new", F.lit(True)))
     return result.select(*ASSIGNMENT_COLUMNS, "is_new")
 
 
