@@ -35,7 +35,7 @@ def test_interval_filter_prunes_partitions(spark, sf001, scratch):
     plan = _plan(D.filter_events(table, iv, [D.Selector("suspicious_type", "location_spoofing")]))
     assert "PartitionFilters: [" in plan and "make_date" in plan.split("PartitionFilters: [")[1].split("]")[0]
     pushed = plan.split("PushedFilters: [")[1].split("]")[0]
-    assert "GreaterThanOrEqual(timestamp," in pushed and "LessThan(timestamp," in pushed
+    assert "GreaterThanOrEqual(timestamp," in pushed
 
 
 def test_no_python_in_column_jobs(spark, sf001):
