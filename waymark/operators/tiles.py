@@ -42,15 +42,19 @@ def classify_tile_visits(tiled_fixes: DataFrame, known_tiles: DataFrame) -> Data
     """Marks each fix ``first_visit`` unless the player already holds its tile
     (in ``known_tiles``) or an earlier fix of the player has it.
 
-    Partitioning is by player *and* tile, so a player with a huge number of
-    fixes is spread over many tasks; the known-tile lookup joins on the same
-    four keys and shares that partitioning."""
-    held = known_tiles.select(*USER_TILE).distinct().withColumn("_held", F.lit(True))
-    first_in_tile = F.row_number().over(Window.partitionBy(*USER_TILE).orderBy("timestamp", "seq")) == 1
-    out = (tiled_fixes.join(held, on=USER_TILE, how="left")
-           .withColumn("first_visit", first_in_tile & F.col("_held").isNull())
-           .drop("_held"))
-    return out
+    The earliest fix per player and tile comes from an aggregation (partial
+    aggregation collapses a tile a device sits on for hours before any
+    shuffle); tiles already held are removed with an anti-join of one row per
+    key on each side; fixes are then flagged by a join on their unique seq,
+    which no key can skew."""
+    held = known_tiles.select(*USER_TILE).distinct()
+    earliest = (tiled_fixes.groupBy(*USER_TILE)
+                .agg(F.min(F.struct("timestamp", "seq")).alias("_first"))
+                .join(held, on=USER_TILE, how="left_anti")
+                .select(F.col("_first.seq").alias("seq"), F.lit(True).alias("_new")))
+    return (tiled_fixes.join(earliest, on="seq", how="left")
+            .withColumn("first_visit", F.coalesce(F.col("_new"), F.lit(False)))
+            .drop("_new"))
 
 
 def explored_tiles(first_visits: DataFrame, zoom: int = geo.DEFAULT_ZOOM) -> DataFrame:
