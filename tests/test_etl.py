@@ -61,3 +61,24 @@ def test_registered_table_full_read(spark, sf001, duck001, scratch):
     assert_same_rows(df, duck001, etl.REGISTER_LOCATION_TABLE_SQL)
     again = etl.register_location_table(spark, sf001, table_name="loc_reg_test", out_dir=out)
     assert again.count() == df.count()
+
+
+def test_json_day_folder_reader_keeps_fixed_schema(spark, scratch):
+    from waymark.schemas import EVENT_ENVELOPE
+    from waymark.sources.events import read_event_json
+
+    day_dir = os.path.join(scratch, "raw", "year=2026", "month=03", "day=16")
+    os.makedirs(day_dir)
+    # made-up events; the second lacks location and metadata entirely
+    with open(os.path.join(day_dir, "part-0.json"), "w") as fh:
+        fh.write('{"event_type": "user_action", "timestamp": 5, "user_id": "u", "metadata": {"action_type": "x"}}\n')
+        fh.write('{"event_type": "app_lifecycle", "timestamp": 6}\n')
+    df = read_event_json(spark, os.path.join(scratch, "raw"), "2026-03-16")
+    assert df.schema == EVENT_ENVELOPE
+    assert df.count() == 2
+    one = os.path.join(scratch, "raw1", "year=2026", "month=03", "day=17")
+    os.makedirs(one)
+    with open(os.path.join(one, "doc.json"), "w") as fh:
+        fh.write('{\n  "event_type": "user_action",\n  "timestamp": 7\n}\n')
+    doc = read_event_json(spark, os.path.join(scratch, "raw1"), "2026-03-17", multiline=True)
+    assert doc.first()["timestamp"] == 7

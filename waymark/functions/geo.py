@@ -52,9 +52,10 @@ def tile_id(x, y, z) -> Column:
     return F.concat_ws("-", _col(x).cast("string"), _col(y).cast("string"), _col(z).cast("string"))
 
 
-def anchor_lng(x, z) -> Column:
-    """Longitude of a tile's west edge."""
-    return F.lit(360.0) * _col(x) / _pow2(z) - 180.0
+def anchor_lng(x, z, true_center: bool = False) -> Column:
+    """Longitude of a tile's west edge (or of its centre)."""
+    offset = 0.5 if true_center else 0.0
+    return F.lit(360.0) * (_col(x) + offset) / _pow2(z) - 180.0
 
 
 def anchor_lat(y, z) -> Column:

@@ -26,16 +26,17 @@ def assign_tiles(points: DataFrame, zoom: int = geo.DEFAULT_ZOOM, lat: str = "la
                   .withColumn("tile_id", geo.tile_id("tile_x", "tile_y", "tile_z")))
 
 
-def with_anchor(tiles: DataFrame) -> DataFrame:
+def with_anchor(tiles: DataFrame, true_center: bool = False) -> DataFrame:
     """Adds ``anchor_lat, anchor_lng``: the point halfway down each tile's
-    west edge (mid-height, not the centre)."""
+    west edge (mid-height, not the centre), which is where stored explored
+    points sit; ``true_center`` moves the longitude to the tile's middle."""
     return (tiles.withColumn("anchor_lat", geo.anchor_lat("tile_y", "tile_z"))
-                 .withColumn("anchor_lng", geo.anchor_lng("tile_x", "tile_z")))
+                 .withColumn("anchor_lng", geo.anchor_lng("tile_x", "tile_z", true_center)))
 
 
-def snap_to_tiles(tiled: DataFrame) -> DataFrame:
+def snap_to_tiles(tiled: DataFrame, true_center: bool = False) -> DataFrame:
     """One row per distinct tile with its anchor point."""
-    return with_anchor(tiled.select(*TILE).distinct())
+    return with_anchor(tiled.select(*TILE).distinct(), true_center)
 
 
 def classify_tile_visits(tiled_fixes: DataFrame, known_tiles: DataFrame) -> DataFrame:
