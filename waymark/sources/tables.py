@@ -11,9 +11,17 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def ensure_utc(spark: SparkSession) -> None:
+    """Every calendar value here (date parts, day and hour buckets, UTC
+    midnights) is defined in UTC, so the session time zone is pinned to it."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one raw table. Tables with a declared schema are read with it, so
     column types never depend on what a file happens to contain."""
+    ensure_utc(spark)
     reader = spark.read
     schema = TABLE_SCHEMAS.get(name)
     if schema is not None:
