@@ -161,3 +161,58 @@ def test_record_locations_invariants(spark, sf001, scratch):
     assert by_kind.get(("user_action", "tile_revisited"), 0) == visits.where("NOT first_visit").count()
     known = spark.read.parquet(f"{sf001}/known_tiles.parquet").select("user_id", "tile_x", "tile_y", "tile_z")
     assert claims.join(known, ["user_id", "tile_x", "tile_y", "tile_z"], "left_semi").count() == 0
+
+
+def _rule_holds(rule, attrs):
+    strings = {"user_id", "registration_date", "platform", "app_version", "device_id", "device_model"}
+    value = attrs.get(rule.attribute)
+    is_str = rule.attribute in strings and value is not None
+    is_num = rule.attribute == "level" and value is not None
+
+    def equals():
+        if rule.str_value is not None:
+            return is_str and value == rule.str_value
+        if rule.num_value is not None:
+            return is_num and float(value) == float(rule.num_value)
+        return False
+
+    if rule.operator == "equals":
+        return equals()
+    if rule.operator == "not_equals":
+        return not equals()
+    if rule.operator == "contains":
+        return is_str and rule.str_value is not None and rule.str_value in value
+    if rule.operator == "greater_than":
+        return is_num and rule.num_value is not None and float(value) > rule.num_value
+    if rule.operator == "less_than":
+        return is_num and rule.num_value is not None and float(value) < rule.num_value
+    return False
+
+
+def test_new_assignments_brute_force(spark, sf001, scratch):
+    at_ms = 1773619200000      # 2026-03-16T00:00:00Z
+    tests = [t for t in XO.load_configs(spark.read.parquet(f"{sf001}/experiments.parquet")) if t.active_at(at_ms)]
+    attrs = X._attributes(spark, sf001).collect()
+    judged = {}
+    for a in sorted(attrs, key=lambda a: (a["last_seen"] is not None, a["last_seen"] or 0, a["device_id"] or "")):
+        judged[a["user_id"]] = a.asDict()
+    stored = {(r["user_id"], r["test_name"]) for r in spark.read.parquet(f"{sf001}/assignments.parquet").collect()}
+    expected = set()
+    for uid, a in judged.items():
+        for t in tests:
+            if (uid, t.test_name) in stored or not all(_rule_holds(r, a) for r in t.rules):
+                continue
+            h = signed_abs(string_hash_unsigned(f"{uid}_{t.test_name}"))
+            if not (h % 100) < t.traffic_allocation * 100:
+                continue
+            running, pick = 0.0, None
+            for v in t.variants:
+                running += v.traffic_weight * 1000
+                if running > h % 1000:
+                    pick = v.variant_id
+                    break
+            if pick is not None:
+                expected.add((uid, t.test_name, pick))
+    got = {(r["user_id"], r["test_name"], r["variant_id"])
+           for r in X.sticky_assignments(spark, sf001, store_dir=os.path.join(scratch, "s")).where("is_new").collect()}
+    assert got == expected and got

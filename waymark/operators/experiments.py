@@ -255,32 +255,33 @@ def judged_attributes(attributes: DataFrame) -> DataFrame:
     return attributes.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
 
 
-def new_assignments(attributes: DataFrame, tests: list[TestConfig], at_ms: int) -> DataFrame:
+def new_assignments(attributes: DataFrame, tests: list[TestConfig], at_ms: int) -> DataFrame | None:
     """Candidate new assignments at ``at_ms`` for every judged user and active
-    test: matched, in traffic and given a variant."""
+    test: matched, in traffic and given a variant.
+
+    Each user's string hash prefix is folded once; every test's targeting,
+    hash, traffic check and variant walk are built inside that test's struct
+    of one generator, so each is evaluated once per user and test."""
     active = [t for t in tests if t.active_at(at_ms)]
-    users = judged_attributes(attributes)
     if not active:
         return None
-    matched = _per_test(users, active, lambda t: [F.lit(t.test_name).alias("test_name"),
-                                                  targeting_expr(t).alias("matched")])
-    matched = matched.withColumn("_uh", string_hash_unsigned_col(F.col("user_id")))
-    hash_expr = None
-    for t in active:
-        cond = F.col("test_name") == t.test_name
+    users = judged_attributes(attributes).withColumn(
+        "_uh", string_hash_unsigned_col(F.col("user_id")))
+
+    def fields(t: TestConfig):
         h = concat_hash_col(F.col("_uh"), "_" + t.test_name)
-        hash_expr = F.when(cond, h) if hash_expr is None else hash_expr.when(cond, h)
-    alloc = None
-    for t in active:
-        cond = F.col("test_name") == t.test_name
-        a = F.lit(float(t.traffic_allocation or 0.0) * 100)
-        alloc = F.when(cond, a) if alloc is None else alloc.when(cond, a)
-    h = matched.withColumn("hash", hash_expr)
-    h = h.withColumn("in_traffic", (F.col("hash") % 100).cast("double") < alloc)
-    v = assign_variants(h, active)
-    return (v.where(F.col("matched") & F.col("in_traffic") & F.col("variant_id").isNotNull())
-             .select("user_id", "test_name", "variant_id", "variant_name",
-                     F.lit(at_ms).cast("bigint").alias("assignment_timestamp"), "config"))
+        bucket = h % 1000
+        alloc = float(t.traffic_allocation or 0.0) * 100
+        return [F.lit(t.test_name).alias("test_name"),
+                (targeting_expr(t) & ((h % 100).cast("double") < F.lit(alloc))).alias("_eligible"),
+                variant_expr(t, bucket, "variant_id").alias("variant_id"),
+                variant_expr(t, bucket, "variant_name").alias("variant_name"),
+                variant_config_expr(t, bucket).alias("config")]
+
+    per = _per_test(users, active, fields)
+    return (per.where(F.col("_eligible") & F.col("variant_id").isNotNull())
+               .select("user_id", "test_name", "variant_id", "variant_name",
+                       F.lit(at_ms).cast("bigint").alias("assignment_timestamp"), "config"))
 
 
 def attribute_conversions(calls: DataFrame, stored: DataFrame) -> DataFrame:
