@@ -102,3 +102,26 @@ def test_alarms(spark, sf001, scratch):
     assert {r["window_start"] for r in alarms} == expected
     hr = streams.high_risk_alarm(spark, sf001, threshold=1, out_dir=os.path.join(scratch, "hr"))
     assert all(r["high_risk_alerts"] > 1 for r in hr.collect())
+
+
+def test_high_risk_alarm_matches_delivered_alerts(spark, sf001, scratch):
+    out = os.path.join(scratch, "hr2")
+    alarms = {r["window_start"]: r["high_risk_alerts"]
+              for r in streams.high_risk_alarm(spark, sf001, threshold=2, out_dir=out).collect()}
+    delivered = spark.read.parquet(os.path.join(out, "messages")).where("risk_score >= 90").collect()
+    import datetime as dt
+    counts = {}
+    for r in delivered:
+        start = (r["timestamp"] // 300_000) * 300_000
+        key = dt.datetime.fromtimestamp(start / 1000, dt.timezone.utc).replace(tzinfo=None)
+        counts[key] = counts.get(key, 0) + 1
+    assert alarms == {k: n for k, n in counts.items() if n > 2}
+    assert alarms
+
+
+def test_alerts_go_to_the_log_without_a_sink(spark, sf001, scratch):
+    records = SR.read_record_stream(spark, f"{sf001}/[s]tream_records.parquet")
+    queries = J.start_fraud_alerts(records, os.path.join(scratch, "logonly"), sink_dir=None)
+    for q in queries:
+        J.run_until_caught_up(q)
+    assert os.path.isdir(os.path.join(scratch, "logonly", "quarantine"))
