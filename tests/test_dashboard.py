@@ -1,4 +1,4 @@
-"""Dashboard reports against reference SQL, and the sketch error bound."""
+"""Dashboard reports against SQL statements of the same results, and the sketch error bound."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ JSON_COLS = ("fraud_details",)
 
 
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, duck001, name, query, sql):
+def test_matches_sql_statement(spark, sf001, duck001, name, query, sql):
     assert_same_rows(query(spark, sf001), duck001, sql, JSON_COLS)
 
 

@@ -1,7 +1,5 @@
-"""Device rules, verdicts, tiles and exploration records against reference
-SQL, plus hand-built boundary cases and round trips."""
-
-import math
+"""Device rules, verdicts, tiles and exploration records against SQL
+statements of the same results, plus hand-built boundary cases and round trips."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -31,7 +29,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, duck001, name, query, sql):
+def test_matches_sql_statement(spark, sf001, duck001, name, query, sql):
     assert_same_rows(query(spark, sf001), duck001, sql)
 
 
@@ -102,4 +100,3 @@ def test_device_hot_key_split_is_exact(spark, sf001):
     fa = V.movement_patterns(V.device_features(gps, split=NO_SPLIT))
     fb = V.movement_patterns(V.device_features(gps, split=tiny))
     assert sorted(spark_rows(fa)[1], key=repr) == sorted(spark_rows(fb)[1], key=repr)
-    assert not math.isnan(1.0)

@@ -1,5 +1,5 @@
 """Curated tables, session and daily metrics and the daily job against
-their reference SQL on the sf0.01 tables."""
+SQL statements of the same results on the sf0.01 tables."""
 
 import os
 
@@ -26,7 +26,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,query,sql,json_cols", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, duck001, name, query, sql, json_cols):
+def test_matches_sql_statement(spark, sf001, duck001, name, query, sql, json_cols):
     assert_same_rows(query(spark, sf001), duck001, sql, json_cols)
 
 

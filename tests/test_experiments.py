@@ -1,4 +1,4 @@
-"""Experiment assignment against reference SQL, the hash vectors, targeting
+"""Experiment assignment against SQL statements of the same results, the hash vectors, targeting
 semantics and the stickiness of the assignment job."""
 
 import os
@@ -21,7 +21,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, duck001, name, query, sql):
+def test_matches_sql_statement(spark, sf001, duck001, name, query, sql):
     assert_same_rows(query(spark, sf001), duck001, sql)
 
 
@@ -52,7 +52,10 @@ def test_hash_vectors(spark):
 
 
 def test_targeting_semantics(spark):
-    rules = lambda *r: XO.TestConfig("t", "id", 1.0, "active", 0, 1, (), tuple(XO.Rule(*x) for x in r))
+    def rules(*r):
+        return XO.TestConfig("t", "id", 1.0, "active", 0, 1, (), tuple(XO.Rule(*x) for x in r))
+
+    # made-up players for the test
     attrs = spark.createDataFrame([("u1", 5, "ios", None), ("u2", 20, None, "Pixel 8")],
                                   "user_id string, level int, platform string, device_model string")
     cases = {

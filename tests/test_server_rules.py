@@ -1,8 +1,7 @@
-"""Server fraud rules against reference SQL, boundary cases built by hand,
+"""Server fraud rules against SQL statements of the same results, boundary cases built by hand,
 and the hot-key split against the unsplit layout."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, spark_rows
 from waymark.operators import server_rules as R
@@ -26,7 +25,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, duck001, name, query, sql):
+def test_matches_sql_statement(spark, sf001, duck001, name, query, sql):
     assert_same_rows(query(spark, sf001), duck001, sql)
 
 
@@ -35,6 +34,7 @@ FIX = "seq long, user_id string, device_id string, session_id string, platform s
 
 
 def _fixes(spark, rows):
+    # made-up fixes for the test: (user, time ms, latitude, longitude, accuracy)
     full = [(i + 1, u, "d", "s", "ios", t, la, lo, acc, None, None) for i, (u, t, la, lo, acc) in enumerate(rows)]
     return spark.createDataFrame(full, FIX)
 

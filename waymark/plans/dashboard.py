@@ -100,7 +100,7 @@ def top_n_values(spark: SparkSession, tables_dir: str, datasource: str = "user_a
     return top.select(top[dimension].cast("string").alias("value"), "events", "unique_users")
 
 
-# Reference SQL (DuckDB dialect) for the default parameters.
+# The same results as SQL statements (DuckDB dialect), for the default parameters.
 
 def _window_sql(hours: int = 24) -> str:
     end = D.parse_instant_ms(DEFAULT_AS_OF)

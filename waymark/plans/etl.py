@@ -212,13 +212,13 @@ def register_location_table(spark: SparkSession, tables_dir: str, table_name: st
     out_dir = out_dir or new_run_folder(spark, "location-table")
     table_name = table_name or "location_events_" + out_dir.rstrip("/").rsplit("-", 1)[-1]
     path = f"{out_dir}/location_events"
-    sinks.write_partitioned(location_events(spark, tables_dir), path, sinks.EVENT_PARTITIONS)
+    sinks.write_partitioned(location_events(spark, tables_dir), path, sinks.EVENT_PARTITIONS, replace_all=True)
     table = sinks.register_partitioned_table(spark, table_name, path, LOCATION_TABLE_DDL,
                                              sinks.EVENT_PARTITIONS)
     return table.select(*[c.split(" ")[0] for c in LOCATION_TABLE_DDL.split(", ")])
 
 
-# Reference SQL (DuckDB dialect, raw tables as views named after them) for
+# The same results as SQL statements (DuckDB dialect, raw tables as views named after them) for
 # the queries above whose result plain SQL states exactly. Tests compare
 # each query with its statement.
 

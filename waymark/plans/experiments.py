@@ -154,7 +154,7 @@ def variant_conversion_summary(spark: SparkSession, tables_dir: str) -> DataFram
     return X.variant_conversion_summary(_conversions(spark, tables_dir), _stored(spark, tables_dir))
 
 
-# Reference SQL (DuckDB dialect).
+# The same results as SQL statements (DuckDB dialect).
 
 USER_ATTRIBUTES_SQL = """
 SELECT coalesce(p.user_id, d.user_id) AS user_id, CAST(coalesce(p.level, 0) AS INTEGER) AS level,

@@ -222,7 +222,7 @@ def erase_users(spark: SparkSession, tables_dir: str, users: list[str] | None =
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_removed bigint, rows_after bigint")
 
 
-# Reference SQL (DuckDB dialect) stated with self-joins over fix ranks.
+# The same results as SQL statements (DuckDB dialect), stated with self-joins over fix ranks.
 
 _RANKED_SQL = """
 ranked AS (

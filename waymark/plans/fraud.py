@@ -77,7 +77,7 @@ def alert_counts_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.alert_counts_by_type(emitted_alerts(spark, tables_dir))
 
 
-# Reference SQL (DuckDB dialect). The rules are stated with self-joins over
+# The same results as SQL statements (DuckDB dialect). The rules are stated with self-joins over
 # each player's fix ranks rather than window frames.
 
 FIXES_SQL = """

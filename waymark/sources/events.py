@@ -3,16 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from waymark.schemas import ENVELOPE_COLUMNS, EVENT_ENVELOPE, GAME_EVENTS
+from waymark.schemas import ENVELOPE_COLUMNS, EVENT_ENVELOPE
 from waymark.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 
 def arrival_day_filter(day: str, column: str = "received_at"):
     """Predicate for rows whose arrival time falls on UTC day ``day``.
@@ -51,4 +48,4 @@ def read_event_json(spark: SparkSession, root: str, day: str, multiline: bool =
     return spark.read.schema(EVENT_ENVELOPE).option("multiLine", multiline).json(path)
 
 
-__all__ = ["arrival_day_filter", "arrivals_of_day", "read_events", "read_event_json", "GAME_EVENTS"]
+__all__ = ["arrival_day_filter", "arrivals_of_day", "read_events", "read_event_json"]

@@ -5,22 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from waymark.operators.history import estimated_bytes
+
 EVENT_PARTITIONS = ["year", "month", "day", "hour"]
 METRIC_PARTITIONS = ["year", "month", "day"]
 
 
-def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> None:
+REBALANCE_MIN_BYTES = 1 << 30
+
+
+def write_partitioned(df: DataFrame, path: str, partition_cols: list[str],
+                      rebalance_min_bytes: int = REBALANCE_MIN_BYTES, replace_all: bool = False) -> None:
     """Write Parquet partitioned by ``partition_cols``, replacing only the
     partitions present in ``df`` (dynamic overwrite), so rerunning one day
-    leaves every other day untouched.
-
-    Rows are first rebalanced on the partition columns: adaptive execution
-    groups each partition folder's rows into few tasks, merges small groups
-    and splits oversized ones (a busy hour is not written by a single task),
-    so files are neither tiny nor huge."""
-    (df.hint("rebalance", *partition_cols)
-       .write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
+    leaves every other day untouched; ``replace_all`` replaces the whole
+    table instead, which commits faster when every partition is rewritten.
+
+    Large inputs are rebalanced on the partition columns: adaptive execution
+    groups each folder's rows into few tasks, merges small groups and splits
+    oversized ones, so a busy hour is not written by a single task and files
+    are neither tiny nor huge. Inputs the optimizer estimates below
+    ``rebalance_min_bytes`` are hash-partitioned on the folder columns
+    instead, which writes their many small folders in parallel."""
+    laid_out = (df.hint("rebalance", *partition_cols) if estimated_bytes(df) >= rebalance_min_bytes
+                else df.repartition(*partition_cols))
+    (laid_out.write.mode("overwrite")
+       .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
        .partitionBy(*partition_cols)
        .parquet(path))
 
@@ -44,5 +54,12 @@ def register_partitioned_table(spark: SparkSession, name: str, path: str, schema
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({schema_ddl}) USING parquet "
         f"PARTITIONED BY ({', '.join(partition_cols)}) LOCATION '{path}'")
-    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    # Discovery needs the partition folders, not per-folder file statistics,
+    # whose gathering would run one task per folder.
+    previous = spark.conf.get("spark.sql.gatherFastStats", "true")
+    spark.conf.set("spark.sql.gatherFastStats", "false")
+    try:
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    finally:
+        spark.conf.set("spark.sql.gatherFastStats", previous)
     return spark.table(name)
