@@ -55,3 +55,16 @@ def test_filter_events_strict_bound_and_partition_predicate(spark, sf001):
     gt = D.filter_events(sus, iv, bounds=[D.Bound("risk_score", 70.0, strict=True)]).count()
     eq = D.filter_events(sus, iv).where(F.col("risk_score") == 70.0).count()
     assert ge - gt == eq
+
+
+def test_user_activity_hot_key_split_is_exact(spark, sf001):
+    from waymark.operators.history import NO_SPLIT, HotKeySplit
+
+    loc = C.location_events(spark.read.parquet(f"{sf001}/game_events.parquet"))
+    iv = D.Interval.lookback("2026-03-30T00:00:00Z", 24 * 28)
+    tiny = HotKeySplit(min_hot_rows=30, max_hot_keys=10, rows_per_chunk=25, min_input_bytes=0)
+    plain = {r["bucket_start"]: r["distance_covered"] for r in D.user_activity(loc, iv, split=NO_SPLIT).collect()}
+    split = {r["bucket_start"]: r["distance_covered"] for r in D.user_activity(loc, iv, split=tiny).collect()}
+    assert plain.keys() == split.keys()
+    for k, v in plain.items():
+        assert split[k] == pytest.approx(v, rel=1e-12, abs=1e-12)

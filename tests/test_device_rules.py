@@ -25,6 +25,7 @@ CASES = [
     ("classify_tile_visits", X.classify_tile_visits, X.CLASSIFY_TILE_VISITS_SQL),
     ("explored_counts", X.explored_counts, X.EXPLORED_COUNTS_SQL),
     ("admit_fixes", X.admit_fixes, X.ADMIT_FIXES_SQL),
+    ("verdict_daily", X.verdict_daily, X.VERDICT_DAILY_SQL),
 ]
 
 
@@ -100,3 +101,9 @@ def test_device_hot_key_split_is_exact(spark, sf001):
     fa = V.movement_patterns(V.device_features(gps, split=NO_SPLIT))
     fb = V.movement_patterns(V.device_features(gps, split=tiny))
     assert sorted(spark_rows(fa)[1], key=repr) == sorted(spark_rows(fb)[1], key=repr)
+
+
+def test_exploration_leaderboard(spark, sf001):
+    board = X.exploration_leaderboard(spark, sf001, n=5).collect()
+    counts = sorted(((-r["explored_points"], r["user_id"]) for r in X.explored_counts(spark, sf001).collect()))[:5]
+    assert [(r["user_id"], r["explored_tiles"]) for r in board] == [(u, -c) for c, u in counts]

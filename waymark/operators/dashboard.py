@@ -262,3 +262,25 @@ def approx_unique_users(locations: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFr
 
 
 
+
+
+def verdict_daily(verdicts: DataFrame) -> DataFrame:
+    """Per UTC day and verdict reason: fixes judged, suspicious fixes, players
+    and the highest risk, to watch the device rule set over time."""
+    day = F.date_format(F.timestamp_millis("timestamp"), "yyyy-MM-dd")
+    return verdicts.groupBy(day.alias("date"), "reason").agg(
+        F.count(F.lit(1)).alias("fixes"),
+        F.count(F.when(F.col("is_suspicious"), 1)).alias("suspicious_fixes"),
+        F.count_distinct("user_id").alias("players"),
+        F.max("risk_score").alias("max_risk_score"))
+
+
+def exploration_leaderboard(explored: DataFrame, n: int = 20) -> DataFrame:
+    """Top ``n`` players by distinct explored tiles, ties by player id; also
+    the number of days on which they explored."""
+    day = F.to_date(F.timestamp_seconds("date"))
+    g = explored.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("explored_tiles"),
+        F.count_distinct(day).alias("active_days"),
+        F.min("date").alias("first_explored"), F.max("date").alias("last_explored"))
+    return g.orderBy(F.desc("explored_tiles"), F.asc("user_id")).limit(n)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from waymark.operators import admission as AD
+from waymark.operators import dashboard as D
 from waymark.operators import device_rules as V
 from waymark.operators import events as EV
 from waymark.operators import tiles as TL
@@ -362,3 +363,19 @@ WHERE g.latitude IS NOT NULL AND g.longitude IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM player_devices d WHERE d.device_id = g.device_id AND d.upload_consent = false)
   AND NOT EXISTS (SELECT 1 FROM blocked_regions r WHERE g.latitude BETWEEN r.min_lat AND r.max_lat
                   AND g.longitude BETWEEN r.min_lng AND r.max_lng)"""
+
+
+def verdict_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily counts of device verdicts by reason."""
+    return D.verdict_daily(V.location_verdicts(_feats(spark, tables_dir)))
+
+
+def exploration_leaderboard(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
+    """Top players by tiles held after merging the server store."""
+    return D.exploration_leaderboard(_merged(spark, tables_dir), n)
+
+VERDICT_DAILY_SQL = f"""
+SELECT strftime(epoch_ms(timestamp), '%Y-%m-%d') AS date, reason, count(*) AS fixes,
+       count(*) FILTER (WHERE is_suspicious) AS suspicious_fixes, count(DISTINCT user_id) AS players,
+       max(risk_score) AS max_risk_score
+FROM ({LOCATION_VERDICTS_SQL}) GROUP BY 1, 2"""
