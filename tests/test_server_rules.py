@@ -121,3 +121,39 @@ def test_throttle_matches_sequential_fold(spark, sf001):
     expected = _throttle_brute([r.asDict() for r in alerts.collect()])
     got = sorted((r["seq"], r["alert_type"]) for r in throttle_alerts(alerts.repartition(5)).collect())
     assert got == expected and got
+
+
+def test_cooldown_fold_matches_row_by_row_on_random_floods():
+    import random
+
+    import numpy as np
+
+    from waymark.operators.alerts import cooldown_fold
+
+    rng = random.Random(7)
+    for _ in range(200):
+        rows = []
+        for u in ("a", "b"):
+            for t in ("x", "y"):
+                ts = sorted(rng.randrange(0, 2_000_000, 1000) for _ in range(rng.randrange(0, 40)))
+                rows += [(u, t, x, rng.choice([40.0, 70.0, 89.9, 90.0, 95.0])) for x in ts]
+        rows.sort(key=lambda r: (r[0], r[1], r[2]))
+        expected, expiry = [], {}
+        for u, t, x, r in rows:
+            k = (u, t)
+            ok = not (k in expiry and x < expiry[k] and r < 90)
+            expected.append(ok)
+            if ok:
+                expiry[k] = x + (60_000 if r >= 90 else 300_000)
+        if not rows:
+            continue
+        cols = list(zip(*rows))
+        arrays = (np.array(cols[0], dtype=object), np.array(cols[1], dtype=object),
+                  np.array(cols[2]), np.array(cols[3]))
+        assert cooldown_fold(*arrays, {}).tolist() == expected
+        # the same rows cut into two batches, the expiry carried across the cut
+        cut = rng.randrange(0, len(rows) + 1)
+        state = {}
+        first = cooldown_fold(*[a[:cut] for a in arrays], state)
+        second = cooldown_fold(*[a[cut:] for a in arrays], state)
+        assert first.tolist() + second.tolist() == expected

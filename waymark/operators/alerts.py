@@ -25,19 +25,41 @@ COOLDOWN = Cooldown()
 
 def cooldown_fold(keys_user: np.ndarray, keys_type: np.ndarray, ts: np.ndarray, risk: np.ndarray,
                   state: dict, policy: Cooldown = COOLDOWN) -> np.ndarray:
-    """Which of these alerts are emitted, given rows sorted by key then time.
-
-    ``state`` maps (user, type) to the live expiry in ms and is updated in
-    place, so the fold can continue across batches (and micro-batches)."""
-    keep = np.zeros(len(ts), dtype=bool)
-    for i in range(len(ts)):
-        key = (keys_user[i], keys_type[i])
+    """Which of these alerts are emitted, given rows sorted by key, then time.
+
+    Within one key the fold jumps from each emitted alert straight to the
+    next one: the first alert at or after the live expiry, or the first
+    high-risk alert, which always passes. The work therefore grows with the
+    number of emitted alerts, not with a flood of suppressed ones. ``state``
+    maps (user, type) to the live expiry in ms and is updated in place, so the
+    fold continues across batches."""
+    n = len(ts)
+    keep = np.zeros(n, dtype=bool)
+    if n == 0:
+        return keep
+    ts = np.asarray(ts, dtype=np.int64)
+    risk = np.asarray(risk, dtype=np.float64)
+    change = np.flatnonzero((keys_user[1:] != keys_user[:-1]) | (keys_type[1:] != keys_type[:-1])) + 1
+    bounds = np.concatenate(([0], change, [n]))
+    high = np.flatnonzero(risk >= policy.bypass_risk)
+    for a, b in zip(bounds[:-1], bounds[1:]):
+        key = (keys_user[a], keys_type[a])
         expiry = state.get(key)
-        t = int(ts[i])
-        if expiry is not None and t < expiry and risk[i] < policy.bypass_risk:
-            continue
-        keep[i] = True
-        state[key] = t + (policy.high_risk_ms if risk[i] >= policy.bypass_risk else policy.normal_ms)
+        seg = ts[a:b]
+        seg_high = high[(high >= a) & (high < b)]
+        i = a
+        while i < b:
+            j = i if expiry is None else max(i, a + int(np.searchsorted(seg, expiry, side="left")))
+            h = np.searchsorted(seg_high, i, side="left")
+            if h < len(seg_high):
+                j = min(j, int(seg_high[h]))
+            if j >= b:
+                break
+            keep[j] = True
+            expiry = int(ts[j]) + (policy.high_risk_ms if risk[j] >= policy.bypass_risk else policy.normal_ms)
+            i = j + 1
+        if expiry is not None:
+            state[key] = expiry
     return keep
 
 
@@ -55,7 +77,6 @@ def throttle_alerts(alerts: DataFrame, policy: Cooldown = COOLDOWN) -> DataFrame
 
     def fold(batches):
         state: dict = {}
-        last_key = None
         for pdf in batches:
             if pdf.empty:
                 continue
