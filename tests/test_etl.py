@@ -82,3 +82,18 @@ def test_json_day_folder_reader_keeps_fixed_schema(spark, scratch):
         fh.write('{\n  "event_type": "user_action",\n  "timestamp": 7\n}\n')
     doc = read_event_json(spark, os.path.join(scratch, "raw1"), "2026-03-17", multiline=True)
     assert doc.first()["timestamp"] == 7
+
+
+def test_daily_job_from_json_day_folder(spark, sf001, scratch):
+    from waymark.sources.events import arrivals_of_day
+
+    day = etl.DEFAULT_DAY
+    folder = os.path.join(scratch, "json", "year=2026", "month=03", "day=16")
+    arrivals_of_day(spark, sf001, day).drop("received_at").write.json(folder)
+    from_json = etl.run_daily_etl(spark, sf001, os.path.join(scratch, "a"), day,
+                                  json_root=os.path.join(scratch, "json"))
+    from_table = etl.run_daily_etl(spark, sf001, os.path.join(scratch, "b"), day)
+    assert from_json["rows_read"] == from_table["rows_read"] > 0
+    a = spark.read.parquet(os.path.join(scratch, "a", "daily_user_metrics")).collect()
+    b = spark.read.parquet(os.path.join(scratch, "b", "daily_user_metrics")).collect()
+    assert sorted(map(repr, a)) == sorted(map(repr, b))

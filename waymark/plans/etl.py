@@ -127,7 +127,8 @@ def write_serving_extracts(out_dir: str, day: str, locations: DataFrame, actions
             for name, df in frames.items()}
 
 
-def run_daily_etl(spark: SparkSession, tables_dir: str, out_dir: str, day: str = DEFAULT_DAY) -> dict:
+def run_daily_etl(spark: SparkSession, tables_dir: str, out_dir: str, day: str = DEFAULT_DAY,
+                  json_root: str | None = None) -> dict:
     """The whole daily job for one arrival day.
 
     Reads the day once with a fixed schema, sets aside undated and
@@ -136,10 +137,18 @@ def run_daily_etl(spark: SparkSession, tables_dir: str, out_dir: str, day: str =
     year/month/day), then the serving extracts. Every write replaces only
     day ``day``'s partitions, so a rerun after a failure is idempotent. The
     metrics are computed from the curated tables as written, which cuts the
-    lineage back to the raw scan."""
+    lineage back to the raw scan.
+
+    With ``json_root`` the day is read from the JSON-lines files under
+    ``<json_root>/year=YYYY/month=MM/day=DD/`` (the files received that day)
+    instead of the stored table; their arrival time is unknown."""
     read_obs = Observation("daily_read")
-    arrivals = (E.arrivals_of_day(spark, tables_dir, day)
-                .observe(read_obs, F.count(F.lit(1)).alias("rows_read")))
+    if json_root:
+        source = (E.read_event_json(spark, json_root, day)
+                  .withColumn("received_at", F.lit(None).cast("timestamp")))
+    else:
+        source = E.arrivals_of_day(spark, tables_dir, day)
+    arrivals = source.observe(read_obs, F.count(F.lit(1)).alias("rows_read"))
     in_day, aside = split_day(arrivals, day)
     in_day = in_day.persist(StorageLevel.MEMORY_AND_DISK)
     try:
