@@ -151,3 +151,18 @@ def test_late_fix_in_arrival_order():
     assert one == two
     assert "rapid_location_updates" in [x["alert_type"] for x in one[21]]
     assert "rapid_location_updates" not in [x["alert_type"] for x in one[20]]
+
+
+def test_volume_alarms_published_once_across_batches(spark, sf001, scratch):
+    prepared = _split_source(spark, sf001, os.path.join(scratch, "prepared"), parts=4)
+    live = os.path.join(scratch, "live")
+    os.makedirs(live)
+    _stage(prepared, live)
+    out = os.path.join(scratch, "vol")
+    J.run_until_caught_up(J.start_volume_alarm(
+        SR.read_record_stream(spark, live, max_files_per_trigger=1), out, threshold=15))
+    published = spark.read.parquet(os.path.join(out, "volume_alarms"))
+    starts = [r["window_start"] for r in published.collect()]
+    assert starts and len(starts) == len(set(starts))
+    final = {r["window_start"] for r in J.volume_alarms_from_counts(spark, out, 15).collect()}
+    assert set(starts) == final
