@@ -157,3 +157,63 @@ def test_cooldown_fold_matches_row_by_row_on_random_floods():
         first = cooldown_fold(*[a[:cut] for a in arrays], state)
         second = cooldown_fold(*[a[cut:] for a in arrays], state)
         assert first.tolist() + second.tolist() == expected
+
+
+TINY_CHUNKS = HotKeySplit(min_hot_rows=5, max_hot_keys=1000, rows_per_chunk=7, min_input_bytes=0)
+
+
+def _flood(rng, seq0=0):
+    # made-up alert floods: dense bursts, sparse stretches and ties in time
+    rows, seq = [], seq0
+    for u in ("a", "b", "c"):
+        for t in ("x", "y"):
+            step = rng.choice([1000, 15_000, 100_000])
+            base = rng.randrange(0, 3_000_000)
+            ts = sorted(base + rng.randrange(0, 200 * step, step) for _ in range(rng.randrange(0, 150)))
+            for x in ts:
+                rows.append((seq, u, x, t, rng.choice([40.0, 70.0, 89.9, 90.0, 95.0])))
+                seq += 1
+    return rows
+
+
+def test_throttle_split_into_chunks_matches_row_by_row(spark):
+    import random
+
+    from waymark.operators.alerts import chunk_entries
+    from waymark.operators.history import find_hot_keys
+
+    schema = "seq long, user_id string, timestamp long, alert_type string, risk_score double"
+    rng = random.Random(11)
+    for _ in range(5):
+        rows = _flood(rng)
+        df = spark.createDataFrame(rows, schema)
+        got = sorted(r["seq"] for r in throttle_alerts(df, split=TINY_CHUNKS, min_chunk_ms=300_000).collect())
+        expected = sorted(s for s, _ in _throttle_brute(
+            [dict(zip(("seq", "user_id", "timestamp", "alert_type", "risk_score"), r)) for r in rows]))
+        assert got == expected
+    # the split path really ran: several chunks per hot key
+    from pyspark.sql import functions as F
+    hot = find_hot_keys(df, ["user_id", "alert_type"], "timestamp", TINY_CHUNKS, 300_000)
+    chunked = (df.join(hot, on=["user_id", "alert_type"])
+               .withColumn("_chunk", F.floor(F.col("timestamp") / F.col("_chunk_ms")).cast("long")))
+    entries = chunk_entries(chunked)
+    assert entries.count() > 2 * hot.count()
+
+
+def test_chunk_with_null_time_stays_on_the_single_fold(spark):
+    schema = "seq long, user_id string, timestamp long, alert_type string, risk_score double"
+    rows = [(i, "u", i * 100_000, "x", 70.0) for i in range(40)] + [(99, "u", None, "x", 70.0)]
+    got = sorted(r["seq"] for r in throttle_alerts(spark.createDataFrame(rows, schema),
+                                                    split=TINY_CHUNKS, min_chunk_ms=300_000).collect())
+    # sorted first, the timeless alert is emitted and leaves no usable expiry
+    assert got[0] == 0 and 99 in got
+
+
+def test_throttle_split_on_real_alerts(spark, sf001):
+    gps = spark.read.parquet(f"{sf001}/gps_fixes.parquet")
+    alerts = R.detect_fraud_alerts(R.rule_features(gps)).select(*R.ALERT_COLUMNS)
+    expected = _throttle_brute([r.asDict() for r in alerts.collect()])
+    split = HotKeySplit(min_hot_rows=20, max_hot_keys=1000, rows_per_chunk=25, min_input_bytes=0)
+    got = sorted((r["seq"], r["alert_type"]) for r in
+                 throttle_alerts(alerts, split=split, min_chunk_ms=300_000).collect())
+    assert got == expected and got

@@ -31,6 +31,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 BUCKET_ALIGN_MS = 10_000
 
@@ -51,22 +52,27 @@ DEFAULT_SPLIT = HotKeySplit()
 NO_SPLIT = HotKeySplit(enabled=False)
 
 
-def find_hot_keys(df: DataFrame, key: str, time_col: str, split: HotKeySplit,
-                  min_chunk_ms: int) -> DataFrame | None:
+def find_hot_keys(df: DataFrame, key: str | list[str], time_col: str, split: HotKeySplit,
+                  min_chunk_ms: int, skip_null_times: bool = False) -> DataFrame | None:
     """Hot keys with their chunk length in ms, or None when there are none.
 
-    The chunk length spreads a key's time span over enough chunks to hold
-    about ``rows_per_chunk`` rows each; it is a multiple of 10 s and never
-    shorter than ``min_chunk_ms`` (the longest time look-back)."""
+    ``key`` is one column or several. The chunk length spreads a key's time
+    span over enough chunks to hold about ``rows_per_chunk`` rows each; it is
+    a multiple of 10 s and never shorter than ``min_chunk_ms`` (the longest
+    time look-back). The result also carries ``_chunks``, an upper bound on
+    the number of chunks of the key. With ``skip_null_times`` a key that has
+    any row without a time is never reported hot."""
     if not split.enabled:
         return None
     if split.min_input_bytes > 0 and estimated_bytes(df) < split.min_input_bytes:
         return None
-    stats = (df.where(F.col(time_col).isNotNull())
-             .groupBy(key).agg(F.count(F.lit(1)).alias("n"),
-                               F.min(time_col).alias("t0"), F.max(time_col).alias("t1"))
-             .where(F.col("n") > split.min_hot_rows)
-             .orderBy(F.desc("n"), key).limit(split.max_hot_keys)
+    keys = [key] if isinstance(key, str) else list(key)
+    t = F.col(time_col)
+    stats = (df.groupBy(*keys).agg(F.count(t).alias("n"), F.count(F.lit(1)).alias("rows"),
+                                   F.min(t).alias("t0"), F.max(t).alias("t1"))
+             .where((F.col("n") > split.min_hot_rows)
+                    & (F.col("n") == F.col("rows") if skip_null_times else F.lit(True)))
+             .orderBy(F.desc("n"), *keys).limit(split.max_hot_keys)
              .collect())
     if not stats:
         return None
@@ -76,9 +82,10 @@ def find_hot_keys(df: DataFrame, key: str, time_col: str, split: HotKeySplit,
         span = int(r["t1"]) - int(r["t0"]) + 1
         chunk_ms = max(min_chunk_ms, BUCKET_ALIGN_MS, math.ceil(span / chunks))
         chunk_ms = int(math.ceil(chunk_ms / BUCKET_ALIGN_MS) * BUCKET_ALIGN_MS)
-        rows.append((r[key], chunk_ms))
-    spark = df.sparkSession
-    return spark.createDataFrame(rows, f"{key} string, _chunk_ms long")
+        rows.append((*[r[k] for k in keys], chunk_ms, math.ceil(span / chunk_ms) + 1))
+    schema = StructType([df.schema[k] for k in keys]
+                        + [StructField("_chunk_ms", LongType()), StructField("_chunks", LongType())])
+    return df.sparkSession.createDataFrame(rows, schema)
 
 
 def estimated_bytes(df: DataFrame) -> int:
