@@ -93,3 +93,24 @@ def test_sticky_assignments_rerun_creates_nothing(spark, sf001, scratch):
     kept = first.where(~F.col("is_new")).join(stored.dropDuplicates(["user_id", "test_name"]),
                                               ["user_id", "test_name", "variant_id"], "left_anti")
     assert kept.count() == 0
+
+
+def test_judged_attributes_matches_window_top_one(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from waymark.operators.experiments import judged_attributes
+
+    schema = ("user_id string, level int, registration_date string, platform string, app_version string, "
+              "device_id string, device_model string, last_seen timestamp")
+    import datetime as dt
+    t1, t2 = dt.datetime(2026, 3, 1), dt.datetime(2026, 3, 2)
+    # made-up profiles and devices: null last_seen, ties on last_seen, null devices
+    rows = [("a", 1, None, "ios", "1", "d1", "m", t1), ("a", 1, None, "ios", "1", "d2", "m", t1),
+            ("a", 1, None, "ios", "1", "d0", "m", None), ("b", 0, None, None, None, None, None, None),
+            ("c", 2, None, "android", "2", None, "m", t2), ("c", 2, None, "android", "2", "d9", "m", t1),
+            ("d", 3, None, "ios", "3", None, None, None), ("d", 3, None, "ios", "3", "d5", None, None)]
+    df = spark.createDataFrame(rows, schema)
+    w = Window.partitionBy("user_id").orderBy(F.desc_nulls_last("last_seen"), F.desc_nulls_last("device_id"))
+    expected = sorted(df.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r").collect())
+    assert sorted(judged_attributes(df).collect()) == expected

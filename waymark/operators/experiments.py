@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waymark.functions.hashing import concat_hash_col, string_hash_unsigned_col
@@ -59,13 +59,27 @@ class TestConfig:
 
 def user_attributes(profiles: DataFrame, devices: DataFrame) -> DataFrame:
     """Profile fields merged with device fields; either side may be missing.
-    Devices never signed in (null user) are left out."""
+    Devices never signed in (null user) are left out.
+
+    The full outer join is written as every device row left-joined to its
+    profile plus the profiles with no device: adaptive execution can split a
+    user with a huge number of devices on the streamed side of a left join,
+    which it cannot do for a full outer join, and the anti join only sees
+    distinct device users."""
     p = profiles.select("user_id", "level", "registration_date", "platform", "app_version")
     d = devices.where(F.col("user_id").isNotNull()).select(
         F.col("user_id").alias("_duser"), "device_id", "device_model", "last_seen")
-    j = p.join(d, p["user_id"] == d["_duser"], "full_outer")
-    return j.select(F.coalesce(p["user_id"], d["_duser"]).alias("user_id"),
-                    F.coalesce(p["level"], F.lit(0)).cast("int").alias("level"),
+    with_device = d.join(p, d["_duser"] == p["user_id"], "left").select(
+        F.col("_duser").alias("user_id"), "level", "registration_date", "platform", "app_version",
+        "device_id", "device_model", "last_seen")
+    device_users = d.select("_duser").distinct()
+    without_device = p.join(device_users, p["user_id"] == device_users["_duser"], "left_anti").select(
+        "user_id", "level", "registration_date", "platform", "app_version",
+        F.lit(None).cast(d.schema["device_id"].dataType).alias("device_id"),
+        F.lit(None).cast(d.schema["device_model"].dataType).alias("device_model"),
+        F.lit(None).cast(d.schema["last_seen"].dataType).alias("last_seen"))
+    j = with_device.unionByName(without_device)
+    return j.select("user_id", F.coalesce(F.col("level"), F.lit(0)).cast("int").alias("level"),
                     "registration_date", "platform", "app_version", "device_id", "device_model",
                     "last_seen")
 
@@ -250,9 +264,17 @@ def stored_assignments(assignments: DataFrame) -> DataFrame:
 
 def judged_attributes(attributes: DataFrame) -> DataFrame:
     """One attribute row per user: the device with the latest last_seen, then
-    the greatest device_id."""
-    w = Window.partitionBy("user_id").orderBy(F.desc_nulls_last("last_seen"), F.desc_nulls_last("device_id"))
-    return attributes.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
+    the greatest device_id.
+
+    An aggregation, not a per-user window: partial maxima are combined before
+    the shuffle, so a user with a huge number of devices costs no more than
+    any other. Nulls order below every value, as in a descending nulls-last
+    sort; the remaining columns break exact ties."""
+    cols = attributes.columns
+    rest = [c for c in cols if c not in ("user_id", "last_seen", "device_id")]
+    best = F.max(F.struct("last_seen", "device_id", *rest)).alias("_b")
+    return attributes.groupBy("user_id").agg(best).select("user_id", *[F.col(f"_b.{c}") for c in cols
+                                                                       if c != "user_id"]).select(*cols)
 
 
 def new_assignments(attributes: DataFrame, tests: list[TestConfig], at_ms: int) -> DataFrame | None:
