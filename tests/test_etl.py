@@ -55,6 +55,16 @@ def test_serving_extracts_counts(spark, sf001, duck001, scratch):
     assert len([f for f in files if f.endswith(".json")]) <= 10
 
 
+def test_serving_extracts_take_larger_file_counts(spark, sf001, scratch):
+    default = {r["extract"]: r["rows"] for r in etl.serving_extracts(
+        spark, sf001, out_dir=os.path.join(scratch, "a")).collect()}
+    wide = {r["extract"]: r["rows"] for r in etl.serving_extracts(
+        spark, sf001, out_dir=os.path.join(scratch, "b"), files={"locations": 16}).collect()}
+    assert wide == default
+    files = os.listdir(os.path.join(scratch, "b", "locations", etl.DEFAULT_DAY))
+    assert 10 < len([f for f in files if f.endswith(".json")]) <= 16
+
+
 def test_registered_table_full_read(spark, sf001, duck001, scratch):
     out = os.path.join(scratch, "table")
     df = etl.register_location_table(spark, sf001, table_name="loc_reg_test", out_dir=out)

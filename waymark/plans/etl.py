@@ -110,25 +110,32 @@ def _day_partition(df: DataFrame, day: str) -> DataFrame:
     return df.where((F.col("year") == y) & (F.col("month") == m) & (F.col("day") == d))
 
 
+# Most files per day of each serving extract, as the serving loaders expect.
 SERVING_FILES = {"locations": 10, "actions": 5, "suspicious": 2, "daily": 2}
 
 
 def write_serving_extracts(out_dir: str, day: str, locations: DataFrame, actions: DataFrame,
-                           suspicious: DataFrame, daily: DataFrame) -> dict[str, int]:
+                           suspicious: DataFrame, daily: DataFrame,
+                           files: dict[str, int] | None = None) -> dict[str, int]:
     """Write the four serving extracts of ``day`` as JSON lines under
-    ``<out_dir>/<extract>/<day>/``; returns lines written per extract."""
+    ``<out_dir>/<extract>/<day>/``; returns lines written per extract.
+
+    Each extract is written by as many tasks as it may have files
+    (``files``, by default ``SERVING_FILES``); a deployment whose daily
+    volume outgrows that many writers passes larger counts."""
+    files = {**SERVING_FILES, **(files or {})}
     frames = {
         "locations": C.serving_locations(locations),
         "actions": C.serving_actions(actions),
         "suspicious": C.serving_suspicious(suspicious),
         "daily": C.serving_daily(daily),
     }
-    return {name: sinks.write_json_lines(df, f"{out_dir}/{name}/{day}", SERVING_FILES[name], name)
+    return {name: sinks.write_json_lines(df, f"{out_dir}/{name}/{day}", files[name], name)
             for name, df in frames.items()}
 
 
 def run_daily_etl(spark: SparkSession, tables_dir: str, out_dir: str, day: str = DEFAULT_DAY,
-                  json_root: str | None = None) -> dict:
+                  json_root: str | None = None, serving_files: dict[str, int] | None = None) -> dict:
     """The whole daily job for one arrival day.
 
     Reads the day once with a fixed schema, sets aside undated and
@@ -141,7 +148,8 @@ def run_daily_etl(spark: SparkSession, tables_dir: str, out_dir: str, day: str =
 
     With ``json_root`` the day is read from the JSON-lines files under
     ``<json_root>/year=YYYY/month=MM/day=DD/`` (the files received that day)
-    instead of the stored table; their arrival time is unknown."""
+    instead of the stored table; their arrival time is unknown.
+    ``serving_files`` overrides the extracts' file counts."""
     read_obs = Observation("daily_read")
     if json_root:
         source = (E.read_event_json(spark, json_root, day)
@@ -169,7 +177,7 @@ def run_daily_etl(spark: SparkSession, tables_dir: str, out_dir: str, day: str =
     sinks.write_partitioned(daily, f"{out_dir}/daily_user_metrics", sinks.METRIC_PARTITIONS)
     daily_written = _day_partition(reader.parquet(f"{out_dir}/daily_user_metrics"), day)
     written = write_serving_extracts(f"{out_dir}/serving", day, locations, actions, suspicious,
-                                     daily_written)
+                                     daily_written, serving_files)
     report = {
         "day": day,
         "rows_read": int(read_obs.get.get("rows_read", 0)),
@@ -195,7 +203,7 @@ def daily_event_etl(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY
 
 
 def serving_extracts(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY,
-                     out_dir: str | None = None) -> DataFrame:
+                     out_dir: str | None = None, files: dict[str, int] | None = None) -> DataFrame:
     """Write the serving extracts of ``day`` and report the lines written per extract."""
     out_dir = out_dir or new_run_folder(spark, "serving-extracts")
     arrivals = E.arrivals_of_day(spark, tables_dir, day)
@@ -203,7 +211,7 @@ def serving_extracts(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DA
     locations, actions = C.location_events(in_day), C.user_actions(in_day)
     suspicious = C.suspicious_activities(in_day)
     daily = S.session_and_daily(locations, actions)[3]
-    written = write_serving_extracts(out_dir, day, locations, actions, suspicious, daily)
+    written = write_serving_extracts(out_dir, day, locations, actions, suspicious, daily, files)
     return spark.createDataFrame([(k, int(v)) for k, v in written.items()], "extract string, rows bigint")
 
 
