@@ -39,17 +39,22 @@ def session_location_metrics(locations: DataFrame) -> DataFrame:
 
 def session_action_metrics(actions: DataFrame) -> DataFrame:
     """Per session-day: action count, distinct action types and the action
-    sequence ordered by time, then by text."""
+    sequence ordered by time, then by text.
+
+    The distinct count is taken from the gathered sequence (every non-null
+    type is in it), so the whole result is one partial-then-final
+    aggregation, without the row expansion a distinct aggregate adds."""
     agg = actions.groupBy(*SESSION_KEY).agg(
         F.count(F.lit(1)).alias("total_actions"),
-        F.count_distinct("action_type").alias("unique_action_types"),
         F.array_sort(F.collect_list(
             F.when(F.col("action_type").isNotNull(),
                    F.struct(F.col("timestamp").alias("t"), F.col("action_type").alias("a"))))
         ).alias("_seq"),
     )
-    return agg.select(*SESSION_KEY, "total_actions", "unique_action_types",
-                      F.transform("_seq", lambda s: s["a"]).alias("action_sequence"))
+    seq = F.transform("_seq", lambda s: s["a"])
+    return agg.select(*SESSION_KEY, "total_actions",
+                      F.size(F.array_distinct(seq)).cast("bigint").alias("unique_action_types"),
+                      seq.alias("action_sequence"))
 
 
 def session_metrics(location_metrics: DataFrame, action_metrics: DataFrame) -> DataFrame:
