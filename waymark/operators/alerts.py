@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waymark.operators.history import DEFAULT_SPLIT, HotKeySplit, find_hot_keys
+from waymark.operators.history import DEFAULT_SPLIT, HotKeySplit, estimated_bytes, find_hot_keys
 from waymark.operators.server_rules import DETAIL_FIELDS, RULES
+from waymark.session import shared_root
 
 
 @dataclass(frozen=True)
@@ -229,7 +230,14 @@ def throttle_alerts(alerts: DataFrame, policy: Cooldown = COOLDOWN,
     keys = ["user_id", "alert_type"]
     longest = max(policy.normal_ms, policy.high_risk_ms)
     min_chunk_ms = max(longest, MIN_CHUNK_COOLDOWNS * longest if min_chunk_ms is None else min_chunk_ms)
-    hot = find_hot_keys(alerts, keys, "timestamp", split, min_chunk_ms, skip_null_times=True)
+    if not split.enabled or estimated_bytes(alerts) < split.min_input_bytes:
+        return _ordered_fold(alerts, policy, by_chunk=False)
+    # The key search and both paths read the alerts; store them once in the
+    # shared checkpoint folder rather than recompute the rules three times.
+    shared_root(alerts.sparkSession)
+    alerts = alerts.checkpoint()
+    hot = find_hot_keys(alerts, keys, "timestamp", replace(split, min_input_bytes=0), min_chunk_ms,
+                        skip_null_times=True)
     if hot is None:
         return _ordered_fold(alerts, policy, by_chunk=False)
     # At most max_hot_keys rows, built on the driver from collected statistics.
