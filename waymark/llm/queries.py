@@ -18,7 +18,7 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's quality measures and whether the rules keep it."""
     docs = quality.measures(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     m = F.col("measures")
-    return docs.select("doc_id", *[m[name] for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
+    return docs.select("doc_id", *[m[name].alias(name) for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
                        quality.base_failed(m).alias("base_failed"), quality.passes(m).alias("kept"))
 
 
