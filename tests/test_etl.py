@@ -107,3 +107,17 @@ def test_daily_job_from_json_day_folder(spark, sf001, scratch):
     a = spark.read.parquet(os.path.join(scratch, "a", "daily_user_metrics")).collect()
     b = spark.read.parquet(os.path.join(scratch, "b", "daily_user_metrics")).collect()
     assert sorted(map(repr, a)) == sorted(map(repr, b))
+
+
+def test_rerun_on_changed_or_missing_rows_equals_a_fresh_run(spark, sf0001, scratch):
+    day = etl.DEFAULT_DAY
+    events = spark.read.parquet(f"{sf0001}/game_events.parquet")
+    folders = {}
+    for name, rows in (("all", events), ("fewer", events.where("hour(timestamp_millis(timestamp)) < 12 and event_type <> 'suspicious_activity'")),
+                       ("none", events.limit(0))):
+        folders[name] = f"{scratch}/{name}"
+        rows.write.parquet(f"{folders[name]}/game_events.parquet")
+    result = lambda name, out: sorted(map(str, etl.daily_event_etl(spark, folders[name], day, f"{scratch}/{out}").collect()))
+    assert result("all", "out")
+    assert result("fewer", "out") == result("fewer", "fresh")
+    assert result("none", "out") == [] == result("none", "empty")

@@ -129,28 +129,32 @@ def test_alerts_go_to_the_log_without_a_sink(spark, sf001, scratch):
 
 def test_late_fix_in_arrival_order():
     from waymark.operators.server_rules import SERVER
-    from waymark.streaming.state_rules import PlayerState, judge_fix, prune
+    from waymark.streaming.state_rules import PlayerState, judge_fix
 
     def fix(seq, t, lat):
         # made-up fixes for the test
         return {"seq_no": seq, "user_id": "u", "timestamp": t, "latitude": lat, "longitude": 0.0, "accuracy": 5.0}
 
     st = PlayerState()
-    assert judge_fix(st, fix(1, 100_000, 0.0), SERVER, 360) == []
-    late = judge_fix(st, fix(2, 40_000, 0.05), SERVER, 360)      # arrives later, happened earlier
+    assert judge_fix(st, fix(1, 100_000, 0.0), SERVER) == []
+    late = judge_fix(st, fix(2, 40_000, 0.05), SERVER)      # arrives later, happened earlier
     assert [a["alert_type"] for a in late] == ["teleportation"]
     assert late[0]["time_diff_seconds"] == -60.0
     # the same three fixes folded in one batch or in two give the same counts
     a, b = PlayerState(), PlayerState()
     fixes = [fix(i, 1_000 + i * 100, 0.001 * i) for i in range(25)]
-    one = [judge_fix(a, f, SERVER, 360) for f in fixes]
-    two = [judge_fix(b, f, SERVER, 360) for f in fixes[:10]]
-    prune(b, 360)
+    one = [judge_fix(a, f, SERVER) for f in fixes]
+    two = [judge_fix(b, f, SERVER) for f in fixes[:10]]
     b = PlayerState.from_row(b.to_row())
-    two += [judge_fix(b, f, SERVER, 360) for f in fixes[10:]]
+    two += [judge_fix(b, f, SERVER) for f in fixes[10:]]
     assert one == two
     assert "rapid_location_updates" in [x["alert_type"] for x in one[21]]
     assert "rapid_location_updates" not in [x["alert_type"] for x in one[20]]
+    # thirty fixes of one moment count in full, though they arrive three hours late
+    c = PlayerState()
+    judge_fix(c, fix(0, 11_000_000, 0.0), SERVER)
+    late = [judge_fix(c, fix(i, 1_000 + i, 0.0), SERVER) for i in range(1, 31)]
+    assert sum(a["alert_type"] == "rapid_location_updates" for alerts in late for a in alerts) == 9
 
 
 def test_volume_alarms_published_once_across_batches(spark, sf001, scratch):

@@ -13,6 +13,7 @@ USER_ACTION = "user_action"
 SUSPICIOUS_ACTIVITY = "suspicious_activity"
 
 _INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+_NUMBER_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def meta(key: str) -> Column:
@@ -27,8 +28,9 @@ def int_text(c: Column) -> Column:
 
 
 def double_text(c: Column) -> Column:
-    """Double from numeric text; non-numeric text becomes null."""
-    return c.try_cast("double")
+    """Double from decimal text, blanks around it allowed; anything else
+    ('12d', 'NaN', 'Infinity', empty) becomes null."""
+    return F.when(F.trim(c).rlike(_NUMBER_TEXT), c.try_cast("double"))
 
 
 def location_events(events: DataFrame) -> DataFrame:

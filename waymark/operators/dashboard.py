@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waymark.operators.curated import double_text, meta
 from waymark.functions import geo
 from waymark.functions.timeparts import HOUR_MS, parse_instant_ms
 from waymark.operators.history import DEFAULT_SPLIT, HotKeySplit, history_window, ordered_history, own_rows
@@ -152,7 +153,7 @@ def overview(events: DataFrame, interval: Interval) -> DataFrame:
     rows = events.where(interval.predicate())
     is_loc = F.col("event_type") == "location_exploration"
     is_sus = F.col("event_type") == "suspicious_activity"
-    risk = F.try_element_at("metadata", F.lit("risk_score")).try_cast("double")
+    risk = double_text(meta("risk_score"))
     return rows.agg(
         F.count_distinct(F.when(is_loc, F.col("user_id"))).alias("daily_active_users"),
         F.count(F.when(is_loc, 1)).alias("total_events"),

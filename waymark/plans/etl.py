@@ -4,6 +4,7 @@ metrics and serving extracts."""
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -105,11 +106,6 @@ def out_of_day_events(spark: SparkSession, tables_dir: str, day: str = DEFAULT_D
     return split_day(E.arrivals_of_day(spark, tables_dir, day), day)[1]
 
 
-def _day_partition(df: DataFrame, day: str) -> DataFrame:
-    y, m, d = (int(p) for p in day.split("-"))
-    return df.where((F.col("year") == y) & (F.col("month") == m) & (F.col("day") == d))
-
-
 # Most files per day of each serving extract, as the serving loaders expect.
 SERVING_FILES = {"locations": 10, "actions": 5, "suspicious": 2, "daily": 2}
 
@@ -141,8 +137,9 @@ def run_daily_etl(spark: SparkSession, tables_dir: str, out_dir: str, day: str =
     Reads the day once with a fixed schema, sets aside undated and
     other-day rows, writes the three curated event tables (partitioned by
     year/month/day/hour) and the session and daily metric tables (by
-    year/month/day), then the serving extracts. Every write replaces only
-    day ``day``'s partitions, so a rerun after a failure is idempotent. The
+    year/month/day), then the serving extracts. Every write replaces the
+    whole of day ``day`` and nothing else, so a rerun equals a fresh run even
+    if the input changed or has no rows left. The
     metrics are computed from the curated tables as written, which cuts the
     lineage back to the raw scan.
 
@@ -159,23 +156,20 @@ def run_daily_etl(spark: SparkSession, tables_dir: str, out_dir: str, day: str =
     arrivals = source.observe(read_obs, F.count(F.lit(1)).alias("rows_read"))
     in_day, aside = split_day(arrivals, day)
     in_day = in_day.persist(StorageLevel.MEMORY_AND_DISK)
+    curated = {}
     try:
         aside_obs = Observation("daily_aside")
         (aside.observe(aside_obs, F.count(F.lit(1)).alias("rows_set_aside"))
               .write.mode("overwrite").parquet(f"{out_dir}/set_aside/date={day}"))
         for name, build in C.CURATED.items():
-            sinks.write_partitioned(build(in_day), f"{out_dir}/{name}", sinks.EVENT_PARTITIONS)
+            curated[name] = sinks.write_day(build(in_day), f"{out_dir}/{name}", day, by_hour=True)
     finally:
         in_day.unpersist()
 
-    reader = spark.read
-    locations = _day_partition(reader.parquet(f"{out_dir}/location_events"), day)
-    actions = _day_partition(reader.parquet(f"{out_dir}/user_actions"), day)
-    suspicious = _day_partition(reader.parquet(f"{out_dir}/suspicious_activities"), day)
+    locations, actions, suspicious = (curated[n] for n in ("location_events", "user_actions", "suspicious_activities"))
     _, _, sessions, daily = S.session_and_daily(locations, actions)
-    sinks.write_partitioned(sessions, f"{out_dir}/session_metrics", sinks.METRIC_PARTITIONS)
-    sinks.write_partitioned(daily, f"{out_dir}/daily_user_metrics", sinks.METRIC_PARTITIONS)
-    daily_written = _day_partition(reader.parquet(f"{out_dir}/daily_user_metrics"), day)
+    sinks.write_day(sessions, f"{out_dir}/session_metrics", day)
+    daily_written = sinks.write_day(daily, f"{out_dir}/daily_user_metrics", day)
     written = write_serving_extracts(f"{out_dir}/serving", day, locations, actions, suspicious,
                                      daily_written, serving_files)
     report = {
@@ -199,7 +193,8 @@ def daily_event_etl(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY
     """Run the daily job and return day ``day``'s daily player metrics as written."""
     out_dir = out_dir or new_run_folder(spark, "daily-etl")
     run_daily_etl(spark, tables_dir, out_dir, day)
-    return _day_partition(spark.read.parquet(f"{out_dir}/daily_user_metrics"), day).select(*DAILY_COLUMNS)
+    schema = daily_user_metrics(spark, tables_dir).schema
+    return sinks.read_day(spark, f"{out_dir}/daily_user_metrics", day, schema).select(*DAILY_COLUMNS)
 
 
 def serving_extracts(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY,
@@ -227,7 +222,7 @@ def register_location_table(spark: SparkSession, tables_dir: str, table_name: st
     """Write exploration events as a partitioned table, register it and
     discover its partitions; returns a full read of the registered table."""
     out_dir = out_dir or new_run_folder(spark, "location-table")
-    table_name = table_name or "location_events_" + out_dir.rstrip("/").rsplit("-", 1)[-1]
+    table_name = table_name or f"location_events_{uuid.uuid4().hex[:12]}"
     path = f"{out_dir}/location_events"
     sinks.write_partitioned(location_events(spark, tables_dir), path, sinks.EVENT_PARTITIONS, replace_all=True)
     table = sinks.register_partitioned_table(spark, table_name, path, LOCATION_TABLE_DDL,

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -62,8 +61,5 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_run_folder(spark: SparkSession, job: str) -> str:
-    """A fresh, unique folder for one run of ``job`` under the shared root."""
-    path = f"{shared_root(spark)}/waymark/{job}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    """The path of a fresh, unique folder for one run of ``job`` under the shared root."""
+    return f"{shared_root(spark)}/waymark/{job}-{uuid.uuid4().hex[:12]}"

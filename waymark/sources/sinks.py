@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from waymark.operators.history import estimated_bytes
 
@@ -35,6 +36,29 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str],
        .parquet(path))
 
 
+def _day_folder(path: str, day: str) -> str:
+    year, month, date = (int(part) for part in day.split("-"))
+    return f"{path}/year={year}/month={month}/day={date}"
+
+
+def write_day(df: DataFrame, path: str, day: str, by_hour: bool = False) -> DataFrame:
+    """Replace one day's folder of a table partitioned by year, month and day
+    (and hour), and return the day as written. Hours that ``df`` no longer has
+    go with it; other days stay untouched."""
+    rows = df.drop(*METRIC_PARTITIONS)
+    rows = rows.hint("rebalance", "hour") if by_hour else rows
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    (writer.partitionBy("hour") if by_hour else writer).parquet(_day_folder(path, day))
+    return read_day(df.sparkSession, path, day, df.schema)
+
+
+def read_day(spark: SparkSession, path: str, day: str, schema: StructType) -> DataFrame:
+    """One day of a table that ``write_day`` wrote; other days are not listed.
+    The schema is given, since a day without rows has no files to take it from."""
+    day_rows = spark.read.schema(schema).option("basePath", path).parquet(_day_folder(path, day))
+    return day_rows.select(*schema.fieldNames())
+
+
 def write_json_lines(df: DataFrame, path: str, max_files: int, name: str = "rows") -> int:
     """Write ``df`` as JSON lines into at most ``max_files`` files, replacing
     the folder, and return the number of lines written.

@@ -70,7 +70,7 @@ def _alert(fix: dict, name: str, risk: float, positioned: bool = True, **details
     return row
 
 
-def judge_fix(st: PlayerState, fix: dict, rules: ServerRules, horizon_buckets: int) -> list[dict]:
+def judge_fix(st: PlayerState, fix: dict, rules: ServerRules) -> list[dict]:
     """All rule alerts for ``fix`` against the fixes that arrived before it,
     then adds the fix to the state."""
     ts, lat, lon = int(fix["timestamp"]), float(fix["latitude"]), float(fix["longitude"])
@@ -89,8 +89,7 @@ def judge_fix(st: PlayerState, fix: dict, rules: ServerRules, horizon_buckets: i
             out.append(_alert(fix, "teleportation", rules.teleport_risk, distance_km=dist, time_diff_seconds=dt_s,
                               threshold_km=rules.teleport_km, threshold_seconds=rules.teleport_max_dt_s))
     b = ts // BUCKET_MS
-    lo = b - 5 if st.max_bucket is None else max(b - 5, st.max_bucket - horizon_buckets)
-    updates = sum(st.buckets.get(k, 0) for k in range(lo, b + 1)) if lo <= b else 0
+    updates = sum(st.buckets.get(k, 0) for k in range(b - 5, b + 1))
     if updates > rules.rapid_updates:
         out.append(_alert(fix, "rapid_location_updates", rules.rapid_risk, positioned=False,
                           updates_per_minute=updates, threshold=rules.rapid_updates))
@@ -136,19 +135,11 @@ def apply_cooldown(st: PlayerState, alerts: list[dict], policy: Cooldown) -> lis
     return kept
 
 
-def prune(st: PlayerState, horizon_buckets: int) -> None:
-    if st.max_bucket is not None:
-        floor = st.max_bucket - horizon_buckets
-        st.buckets = {k: c for k, c in st.buckets.items() if k >= floor}
-
-
-def make_state_function(rules: ServerRules = SERVER, policy: Cooldown = COOLDOWN, cooldown: bool = False,
-                        horizon_s: int = 3600):
+def make_state_function(rules: ServerRules = SERVER, policy: Cooldown = COOLDOWN, cooldown: bool = False):
     """The ``applyInPandasWithState`` function: sorts a player's rows of the
     micro-batch by arrival number and folds them through the rules."""
     import pandas as pd
 
-    horizon_buckets = horizon_s * 1000 // BUCKET_MS
     columns = [f.split(" ")[0] for f in ALERT_SCHEMA.split(", ")]
 
     def fn(key, pdfs, state):
@@ -156,9 +147,8 @@ def make_state_function(rules: ServerRules = SERVER, policy: Cooldown = COOLDOWN
         st = PlayerState.from_row(state.get) if state.exists else PlayerState()
         out = []
         for fix in pdf.to_dict("records"):
-            alerts = judge_fix(st, fix, rules, horizon_buckets)
+            alerts = judge_fix(st, fix, rules)
             out.extend(apply_cooldown(st, alerts, policy) if cooldown else alerts)
-        prune(st, horizon_buckets)
         state.update(st.to_row())
         yield pd.DataFrame(out, columns=columns)
 
