@@ -4,7 +4,8 @@ Every window of ``LENGTH`` bytes has an anchor: the string of ``ANCHOR`` bytes i
 with the smallest hash. The anchor depends on the window's bytes alone, so equal
 windows have equal anchors and only texts that share one need comparing. Windows in
 a row mostly share theirs, and such a run is compared as a whole. Window by window
-is needed only where a repeated passage begins or ends.
+is needed only where a repeated passage begins or ends; there, neighbouring windows
+travel as one block, since they share most of their bytes.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from waymark.llm.tables import stored
 
 LENGTH = 400
 ANCHOR = 64
+BLOCK = 16  # neighbouring windows that are sent together
 CHUNK = 1 << 20  # bytes hashed together; longer texts overlap from chunk to chunk
 
 _BASE = 0x9E3779B97F4A7C15
@@ -114,20 +116,40 @@ def _find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield runs(group)
 
 
-def _hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A hash for every window of the runs listed with each text."""
+def blocks(region: np.ndarray, windows: int, anchor: int) -> tuple[np.ndarray, ...]:
+    """The windows of one run in blocks by their distance from the anchor.
+
+    ``region`` holds the run's bytes and ``anchor`` is the hash of its anchor. Per block:
+    its first window, that window's distance, the hash of the bytes that all windows of a
+    full block share, and the bytes around these, from where the first window begins to
+    where the last one ends.
+    """
+    hashes = Hashes(region)
+    places = np.arange(windows - 1, LENGTH - ANCHOR + 1)
+    at = places[np.argmax(hashes(places, places + ANCHOR) == np.uint64(anchor & 0xFFFFFFFFFFFFFFFF))]
+    number = np.arange(at // BLOCK, (at - windows + 1) // BLOCK - 1, -1)
+    first = np.maximum(at - number * BLOCK - BLOCK + 1, 0)
+    last = np.minimum(at - number * BLOCK, windows - 1)
+    inner, end = at - number * BLOCK, at - number * BLOCK + LENGTH - BLOCK + 1
+    shared = hashes(inner, end) + number.astype(np.uint64) * np.uint64(_BASE)
+    around = [region[f:i].tobytes() + region[e:n + LENGTH].tobytes() for f, i, e, n in zip(first, inner, end, last)]
+    return first, at - first, shared.view(np.int64), around
+
+
+def _cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The blocks of the runs that are listed with each text."""
     for batch in batches:
         for row in (r for k in range(len(batch)) for r in batch.slice(k, 1).to_pylist()):
             data = np.frombuffer(row["text"].encode("utf-8", "surrogatepass"), np.uint8)
-            found = [Hashes(data[r["first"]:r["last"] + LENGTH]).all(LENGTH).view(np.int64) for r in row["runs"]]
-            sizes = [len(f) for f in found]
-            column = lambda name: pa.array(np.repeat(np.array([r[name] for r in row["runs"]], np.int64), sizes))
-            places = np.concatenate([np.arange(r["first"], r["last"] + 1) for r in row["runs"]])
-            n = len(places)
+            found = [blocks(data[r["first"]:r["last"] + LENGTH], r["last"] - r["first"] + 1, r["anchor"]) for r in row["runs"]]
+            sizes = [len(f[0]) for f in found]
+            column = lambda name: np.repeat(np.array([r[name] for r in row["runs"]], np.int64), sizes)
+            first, distance, shared = (np.concatenate([f[k] for f in found]) for k in range(3))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(n, row["id"], np.int64)), pa.array(np.full(n, row["check"], np.int64)), pa.array(places),
-                 column("anchor"), pa.array(np.concatenate(found)), column("copies")],
-                ["id", "check", "first", "anchor", "window", "copies"])
+                [pa.array(np.full(len(first), row["id"], np.int64)), pa.array(np.full(len(first), row["check"], np.int64)),
+                 pa.array(column("first") + first), pa.array(distance.astype(np.int32)), pa.array(shared),
+                 pa.array([x for f in found for x in f[3]], pa.binary()), pa.array(column("copies") == 1)],
+                ["id", "check", "first", "distance", "shared", "around", "single"])
 
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
@@ -148,8 +170,14 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
               .agg(F.collect_list(F.struct("one.first", "one.last", "anchor", "copies")).alias("runs")))
     again = (long.join(listed, (F.col("id") == F.col("_id")) & (F.col("check") == F.col("_check")))
              .dropDuplicates(["id", "check"]).select("id", "check", "text", "runs"))
-    windows = again.mapInArrow(_hash_windows, keys + "anchor long, window long, copies long")
-    partly = windows.withColumn("_n", F.count("*").over(Window.partitionBy("anchor", "window"))).filter("_n > 1 and copies = 1")
+    parts = again.mapInArrow(_cut_blocks, keys + "distance int, shared long, around binary, single boolean")
+    alike = parts.withColumn("_n", F.count("*").over(Window.partitionBy("shared"))).filter("_n > 1")
+    # a window is its block's shared bytes, its distance and the other bytes that it covers
+    windows = alike.select("id", "check", "first", "distance", "shared", "around", "single",
+                           F.explode(F.expr(f"sequence(0, octet_length(around) - {BLOCK - 1})")).alias("k"))
+    same = Window.partitionBy("shared", F.col("distance") - F.col("k"), F.expr(f"substring(around, k + 1, {BLOCK - 1})"))
+    partly = (windows.withColumn("_n", F.count("*").over(same)).filter("_n > 1 and single")
+              .select("id", "check", (F.col("first") + F.col("k")).alias("first")))
     return equal.select("id", "check", "first", (F.col("last") + LENGTH).alias("end")).unionAll(
         partly.select("id", "check", "first", (F.col("first") + LENGTH).alias("end")))
 
