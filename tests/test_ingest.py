@@ -30,6 +30,18 @@ def test_unpack_batches_and_urgent_events(spark):
     assert sorted(r["error"] for r in quarantine.collect()) == ["invalid_json", "not_a_json_object"]
 
 
+def test_odd_upload_bodies_are_not_lost_or_invented(spark):
+    event = json.dumps(ENV)
+    rows = [("b1", None, "1", event + " trailing"),                                    # more than one JSON value
+            ("b2", None, "1", json.dumps({"events": [event, ENV]})),                   # a string that holds an object
+            ("b3", None, "1", json.dumps(dict(ENV, events="[1]", timestamp=7))),       # text in place of an array
+            ("b4", None, "1", event + "] [1"), ("b5", None, "1", None), ("b6", None, "1", '{"events": []}')]
+    events, quarantine = U.unpack_uploads(spark.createDataFrame(rows, UPLOAD))
+    assert sorted((r["batch_id"] or "", r["position"], r["timestamp"]) for r in events.collect()) == [("", 0, 7), ("b2", 1, 5)]
+    assert sorted((r["batch_id"], r["error"]) for r in quarantine.collect()) == [
+        ("b1", "invalid_json"), ("b4", "invalid_json"), ("b5", "invalid_json")]
+
+
 def test_ingest_job_counts(spark, sf001, scratch):
     report = ingest.run_ingest_uploads(spark, sf001, os.path.join(scratch, "up"))
     assert report["events"] > 0
@@ -60,11 +72,16 @@ def test_decode_strict_types(spark):
         (7, "s", "u", None, "hello"),
         (8, "s", "u", None, _fix(timestamp="1000")),                 # time as text
         (9, "s", "u", None, _fix(device_info=None)),
+        (10, "s", "u", None, _fix() + " trailing"),
+        (11, "s", "u", None, _fix() + "] 1"),
+        (12, "s", "u", None, _fix(timestamp=1e30)),                  # beyond its type
+        (13, "s", "u", None, None),
     ]
     recs = spark.createDataFrame(rows, RECORD)
     status = {r["seq_no"]: r["status"] for r in SR.classify_records(recs).collect()}
     assert status == {1: "valid", 2: "rejected", 3: "rejected", 4: "valid", 5: "skipped", 6: "rejected",
-                      7: "rejected", 8: "rejected", 9: "rejected"}
+                      7: "rejected", 8: "rejected", 9: "rejected", 10: "rejected", 11: "rejected", 12: "rejected",
+                      13: "rejected"}
     fixes = {r["seq_no"]: r for r in SR.decode_fixes(recs).collect()}
     assert fixes[4]["speed"] is None and fixes[1]["speed"] == 1.5 and fixes[4]["accuracy"] == 3.0
 

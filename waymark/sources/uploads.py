@@ -17,6 +17,14 @@ def _as_object(text: Column) -> Column:
     return F.from_json(text, TEXT_MAP)
 
 
+def _one_value(text: Column) -> Column:
+    """Whether the whole text is one JSON value, with nothing after it. The parser
+    stops at the end of a value, so a mark made from the text must follow it."""
+    mark = F.xxhash64(text).cast("string")
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')), "array<string>")
+    return F.coalesce(F.get(listed, F.lit(1)) == mark, F.lit(False))
+
+
 def unpack_uploads(uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Returns ``(events, quarantine)``.
 
@@ -29,15 +37,22 @@ def unpack_uploads(uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
     the reason."""
     # Parse each body once; the partition-id column keeps later filters from
     # being pushed below this projection and parsing the body again.
-    top = uploads.select("batch_id", "received_at", "body", _as_object(F.col("body")).alias("_top"),
+    body = F.col("body")
+    top = uploads.select("batch_id", "received_at", "body", F.when(_one_value(body), _as_object(body)).alias("_top"),
+                         F.expr("try_variant_get(try_parse_json(body), '$.events', 'variant')").alias("_events"),
                          F.spark_partition_id().alias("_pid"))
     events_text = F.try_element_at("_top", F.lit("events"))
-    is_batch = events_text.isNotNull() & F.ltrim(events_text).startswith("[")
+    is_batch = F.coalesce(F.expr("schema_of_variant(_events)").startswith("ARRAY"), F.lit(False))
+    # the text of an element doesn't tell an object from a string that holds one
+    kinds = F.expr("transform(try_variant_get(_events, '$', 'array<variant>'), e -> schema_of_variant(e))")
     ok = top.where(F.col("_top").isNotNull())
 
     batched = (ok.where(is_batch)
                .select("batch_id", "received_at",
-                       F.posexplode(F.from_json(events_text, "array<string>")).alias("position", "_elem")))
+                       F.posexplode(F.arrays_zip(F.from_json(events_text, "array<string>").alias("text"),
+                                                 kinds.alias("kind"))).alias("position", "_item"))
+               .where(F.col("_item.kind").startswith("OBJECT"))
+               .select("batch_id", "received_at", "position", F.col("_item.text").alias("_elem")))
     urgent = (ok.where(~is_batch)
               .select(F.lit(None).cast("string").alias("batch_id"), "received_at",
                       F.lit(0).alias("position"), F.col("body").alias("_elem")))
@@ -48,7 +63,7 @@ def unpack_uploads(uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
                           F.from_json("_elem", EVENT_ENVELOPE).alias("_e")).select(
         "batch_id", "position", "received_at", *[F.col(f"_e.{c}").alias(c) for c in ENVELOPE_COLUMNS])
 
-    parsed = F.expr("try_parse_json(body)")
+    parsed = F.when(_one_value(body), F.expr("try_parse_json(body)"))
     quarantine = (top.where(F.col("_top").isNull())
                   .select("batch_id", "received_at", "body",
                           F.when(parsed.isNull(), F.lit("invalid_json"))
