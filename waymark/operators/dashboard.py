@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waymark.operators.curated import double_text, meta
@@ -285,3 +285,18 @@ def exploration_leaderboard(explored: DataFrame, n: int = 20) -> DataFrame:
         F.count_distinct(day).alias("active_days"),
         F.min("date").alias("first_explored"), F.max("date").alias("last_explored"))
     return g.orderBy(F.desc("explored_tiles"), F.asc("user_id")).limit(n)
+
+
+def retention_cohorts(events: DataFrame) -> DataFrame:
+    """Of the players first active on each UTC day, how many were active again on each later day.
+
+    Signed-out players share one id and are left out, as are events without a player or time.
+    """
+    players = (events.where((F.col("user_id") != "anonymous") & F.col("timestamp").isNotNull())
+               .groupBy("user_id").agg(F.collect_set(F.to_date(F.timestamp_millis("timestamp"))).alias("days")))
+    active = (players.select(F.array_min("days").alias("cohort_date"), F.explode("days").alias("day"))
+              .groupBy("cohort_date", F.date_diff("day", "cohort_date").alias("day_number"))
+              .agg(F.count(F.lit(1)).alias("active_players")))
+    whole = F.max("active_players").over(Window.partitionBy("cohort_date"))  # all are active on the first day
+    return active.select("cohort_date", "day_number", whole.alias("cohort_players"), "active_players",
+                         (F.col("active_players") / whole).alias("retention"))

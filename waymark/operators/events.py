@@ -85,3 +85,39 @@ def build_events(gps: DataFrame) -> DataFrame:
     """One exploration envelope per recorded fix with a position, with its seq."""
     fx = gps.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     return exploration_events(fx, keep=["seq"])
+
+
+def lifecycle_events(gps: DataFrame, extra_metadata: dict[str, str] | None = None) -> DataFrame:
+    """``app_lifecycle`` envelopes: per player session one for opening the app, from the
+    session's first fix, and one for closing it, from the last.
+
+    Fixes without a session are left out; positions may be missing. Entries of
+    ``extra_metadata`` replace those of the same name.
+    """
+    fix = F.struct("timestamp", "seq", _opt(gps, "device_id").alias("device_id"), _opt(gps, "platform").alias("platform"))
+    sessions = (gps.where(F.col("session_id").isNotNull()).groupBy("user_id", "session_id")
+                .agg(F.min(fix).alias("opened"), F.max(fix).alias("closed")))
+    ends = sessions.select("user_id", "session_id", F.inline(F.array(
+        F.struct(F.lit("app_open").alias("lifecycle_event"), F.col("opened").alias("fix")),
+        F.struct(F.lit("app_close").alias("lifecycle_event"), F.col("closed").alias("fix")))))
+    extra = {k: F.lit(v) for k, v in (extra_metadata or {}).items()}
+    return _envelope(ends.select("user_id", "session_id", "lifecycle_event", "fix.*"), "app_lifecycle", F.col("timestamp"),
+                     F.lit(None).cast(LOCATION), _text_map({"lifecycle_event": F.col("lifecycle_event"), **extra}),
+                     ["seq", "lifecycle_event"])
+
+
+def deduplicate_events(events: DataFrame) -> DataFrame:
+    """One row per event, however often it arrived: its first ``received_at`` and the
+    number of its ``deliveries``.
+
+    Devices count their retries in the metadata entry ``retry_count``, which is dropped.
+    Missing metadata is the same as empty metadata; anything else that differs makes
+    another event.
+    """
+    same = ["event_type", "timestamp", "user_id", "session_id", "device_info", "location"]
+    kept = F.map_filter("metadata", lambda key, _: key != "retry_count")
+    # maps have no order of their own, so equal ones are grouped by their sorted entries
+    entries = F.coalesce(F.array_sort(F.map_entries(kept)), F.array().cast("array<struct<key:string,value:string>>"))
+    return (events.groupBy(*same, entries.alias("_entries"))
+            .agg(F.min("received_at").alias("received_at"), F.count(F.lit(1)).alias("deliveries"))
+            .select(*same, F.map_from_entries("_entries").alias("metadata"), "received_at", "deliveries"))

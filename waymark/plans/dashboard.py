@@ -59,6 +59,11 @@ def high_risk_users(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_A
     return D.high_risk_users(_source(spark, tables_dir, "suspicious_activities"), _last(as_of))
 
 
+def retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Player retention by day of first activity, over the whole event history."""
+    return D.retention_cohorts(read_table(spark, tables_dir, "game_events"))
+
+
 def ab_test_results(spark: SparkSession, tables_dir: str, test_name: str = "map_theme", days: int = 7,
                     as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return D.ab_test_results(_events(spark, tables_dir), test_name, _last(as_of, 24 * days))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from waymark.functions.timeparts import day_bounds_ms, utc_date_text
 from waymark.operators import curated as C
 from waymark.operators import sessions as S
+from waymark.operators.events import deduplicate_events as deduplicate
 from waymark.session import new_run_folder
 from waymark.sources import events as E
 from waymark.sources import sinks
@@ -81,6 +82,11 @@ def read_events(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY) ->
     return E.read_events(spark, tables_dir, day)
 
 
+def deduplicate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All raw events, with copies and device retries collapsed into one row each."""
+    return deduplicate(read_table(spark, tables_dir, "game_events"))
+
+
 def _out_of_day_reason(day: str):
     event_date = utc_date_text("timestamp")
     return (F.when(F.col("timestamp").isNull(), F.lit("no_timestamp"))

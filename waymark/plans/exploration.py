@@ -34,6 +34,11 @@ def build_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return EV.build_events(_gps(spark, tables_dir))
 
 
+def build_lifecycle_events(spark: SparkSession, tables_dir: str, extra_metadata: dict[str, str] | None = None) -> DataFrame:
+    """App opening and closing events of every recorded session."""
+    return EV.lifecycle_events(_gps(spark, tables_dir), extra_metadata)
+
+
 def device_impossible_speed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.device_impossible_speed(_feats(spark, tables_dir))
 
