@@ -161,6 +161,9 @@ def test_record_locations_invariants(spark, sf001, scratch):
     assert by_kind.get(("user_action", "tile_revisited"), 0) == visits.where("NOT first_visit").count()
     known = spark.read.parquet(f"{sf001}/known_tiles.parquet").select("user_id", "tile_x", "tile_y", "tile_z")
     assert claims.join(known, ["user_id", "tile_x", "tile_y", "tile_z"], "left_semi").count() == 0
+    # the pyramid covers the tiles held before as well as the new ones
+    base = spark.read.parquet(f"{out}/tile_pyramid").where("zoom = 17").select("user_id", "tile_x", "tile_y")
+    assert base.count() == keys.unionByName(known).distinct().count()
 
 
 def _rule_holds(rule, attrs):

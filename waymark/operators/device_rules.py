@@ -7,6 +7,7 @@ live in ``DeviceRules``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -133,9 +134,10 @@ def device_teleportation(feats: DataFrame, rules: DeviceRules = DEVICE) -> DataF
         F.lit("teleportation").alias("reason"), F.lit(rules.teleport_risk).alias("risk_score"))
 
 
-def location_verdicts(feats: DataFrame, rules: DeviceRules = DEVICE) -> DataFrame:
+def location_verdicts(feats: DataFrame, rules: DeviceRules = DEVICE, keep: Sequence[str] = ()) -> DataFrame:
     """One verdict per fix: the highest-risk failed check (first in check
-    order on ties), its risk and every failed check; else 'location_valid'."""
+    order on ties), its risk and every failed check; else 'location_valid'.
+    The columns ``keep`` of ``feats`` come along."""
     failed = F.array_compact(F.array(*[
         F.when(_on(f"v_{c}"), F.struct(_check_risk(c, rules).cast("double").alias("risk"),
                                          F.lit(-i).alias("neg_order"), F.lit(c).alias("reason")))
@@ -147,7 +149,7 @@ def location_verdicts(feats: DataFrame, rules: DeviceRules = DEVICE) -> DataFram
         suspicious.alias("is_suspicious"),
         F.when(suspicious, top["reason"]).otherwise(F.lit("location_valid")).alias("reason"),
         F.when(suspicious, top["risk"]).otherwise(F.lit(0.0)).alias("risk_score"),
-        F.transform(failed, lambda s: s["reason"]).alias("failed_checks"))
+        F.transform(failed, lambda s: s["reason"]).alias("failed_checks"), *keep)
 
 
 def movement_patterns(feats: DataFrame) -> DataFrame:
@@ -183,14 +185,15 @@ EXPLORATION = ExplorationRate()
 
 
 def rapid_exploration(first_visits: DataFrame, policy: ExplorationRate = EXPLORATION,
-                      split: HotKeySplit = DEFAULT_SPLIT) -> DataFrame:
+                      split: HotKeySplit = DEFAULT_SPLIT, keep: Sequence[str] = ()) -> DataFrame:
     """First visits preceded, within the last minute, by more than
     ``max_new_tiles`` first visits of the same player (itself included).
 
     The window is ``(t - 60 s, t]`` in player order; visits sharing the same
-    millisecond but later in order are not counted."""
+    millisecond but later in order are not counted. The columns ``keep`` of
+    ``first_visits`` come along."""
 
-    fv = first_visits.select("seq", "user_id", "timestamp", "tile_x", "tile_y", "tile_z")
+    fv = first_visits.select("seq", "user_id", "timestamp", "tile_x", "tile_y", "tile_z", *keep)
     h = ordered_history(fv, TR.KEY, TR.ORDER, 0, policy.window_ms, split)
     tile = F.concat_ws("-", F.col("tile_x").cast("string"), F.col("tile_y").cast("string"),
                        F.col("tile_z").cast("string"))
@@ -205,19 +208,25 @@ def rapid_exploration(first_visits: DataFrame, policy: ExplorationRate = EXPLORA
     return (h.where(F.size("recent") > policy.max_new_tiles)
              .select("seq", "user_id", "timestamp", F.size("recent").cast("int").alias("tiles_per_minute"),
                      F.lit(policy.max_new_tiles).cast("int").alias("threshold"),
-                     F.lit(policy.risk).alias("risk_score"), F.col("recent").alias("recent_tiles")))
+                     F.lit(policy.risk).alias("risk_score"), F.col("recent").alias("recent_tiles"), *keep))
 
 
-def score_suspicious_events(verdicts: DataFrame, rapid: DataFrame, fix_positions: DataFrame) -> DataFrame:
-    """Suspicious-activity events devices report, with their reported risk:
+def suspicious_reports(verdicts: DataFrame, rapid: DataFrame, keep: Sequence[str] = (),
+                       rules: DeviceRules = DEVICE) -> DataFrame:
+    """Suspicious-activity reports of the devices, with their reported risk:
     location spoofing (80 with impossible speed, else 60) and rapid
-    exploration (90 above 10 tiles a minute, else 70), at the real position."""
+    exploration (90 above 10 tiles a minute, else 70), at the real position.
+
+    ``details`` is JSON text that shows why. Both inputs bring ``latitude``,
+    ``longitude`` and the columns ``keep``; ``verdicts`` also ``n_before``."""
+    why = F.struct("failed_checks", F.least(F.col("n_before") + 1, F.lit(rules.identical_window)).alias("location_history_count"),
+                   F.col("reason").alias("primary_reason"))
     spoof = verdicts.where(F.col("is_suspicious")).select(
         "seq", "user_id", "timestamp", F.lit("location_spoofing").alias("suspicious_type"),
         F.when(F.array_contains("failed_checks", "impossible_speed"), 80.0).otherwise(60.0).alias("risk_score"),
-        "latitude", "longitude")
-    fast = (rapid.join(fix_positions.select("seq", "latitude", "longitude"), on="seq")
-            .select("seq", "user_id", "timestamp", F.lit("rapid_exploration").alias("suspicious_type"),
-                    F.when(F.col("tiles_per_minute") > 10, 90.0).otherwise(70.0).alias("risk_score"),
-                    "latitude", "longitude"))
+        "latitude", "longitude", F.to_json(why).alias("details"), *keep)
+    fast = rapid.select(
+        "seq", "user_id", "timestamp", F.lit("rapid_exploration").alias("suspicious_type"),
+        F.when(F.col("tiles_per_minute") > 10, 90.0).otherwise(70.0).alias("risk_score"),
+        "latitude", "longitude", F.to_json(F.struct("tiles_per_minute", "threshold", "recent_tiles")).alias("details"), *keep)
     return spoof.unionByName(fast)

@@ -62,8 +62,9 @@ def user_action_events(df: DataFrame, action_type: str, extra: dict[str, Column]
 
 
 def suspicious_events(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """``suspicious_activity`` envelopes from rows with suspicious_type and risk_score."""
-    meta = _text_map({"suspicious_type": F.col("suspicious_type"), "risk_score": F.col("risk_score")})
+    """``suspicious_activity`` envelopes from rows with suspicious_type, a whole risk_score and details."""
+    meta = _text_map({"suspicious_type": F.col("suspicious_type"), "risk_score": F.col("risk_score").cast("long"),
+                      "details": F.col("details")})
     return _envelope(df, "suspicious_activity", F.col("timestamp"), location_struct(df), meta, keep or [])
 
 

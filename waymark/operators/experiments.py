@@ -11,10 +11,13 @@ rather than broadcast without a bound.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from waymark.functions.hashing import concat_hash_col, string_hash_unsigned_col
 
@@ -328,3 +331,39 @@ def variant_conversion_summary(conversions: DataFrame, stored: DataFrame) -> Dat
                     "total_value", (F.col("total_value") / F.col("conversions")).alias("mean_value"),
                     F.coalesce("assigned_users", F.lit(0)).cast("bigint").alias("assigned_users"),
                     F.try_divide(F.col("users"), F.col("assigned_users")).cast("double").alias("conversion_rate"))
+
+
+@F.pandas_udf(DoubleType())
+def _two_sided(z: pd.Series) -> pd.Series:
+    """Chance of a normal value at least as far from 0 as ``z``."""
+    return z.map(lambda v: math.erfc(abs(v) / math.sqrt(2)), na_action="ignore")
+
+
+def judge_experiments(experiments: DataFrame, stored: DataFrame, conversions: DataFrame) -> DataFrame:
+    """Per test and variant of the current configurations: conversion on the primary
+    metric, its lift over the first variant with a two-proportion z-test, and how far
+    the split of players is from the planned weights.
+
+    Variants without players appear; what would divide by zero is null."""
+    variants = current_configs(experiments).select(
+        "test_name", "primary_metric", F.posexplode("variants").alias("_place", "_v")).select(
+        "test_name", F.col("_v.variant_id").alias("variant_id"), F.col("_v.variant_name").alias("variant_name"),
+        "primary_metric", "_place", F.coalesce("_v.traffic_weight", F.lit(0.0)).alias("_weight"))
+    key = ["test_name", "variant_id"]
+    users = stored.groupBy(*key).agg(F.count_distinct("user_id").alias("users"))
+    converted = (conversions.groupBy(*key, F.col("metric_name").alias("primary_metric"))
+                 .agg(F.count_distinct("user_id").alias("converted")))
+    rows = (variants.join(users, key, "left").join(converted, [*key, "primary_metric"], "left")
+            .fillna(0, ["users", "converted"]).withColumn("conversion_rate", F.try_divide("converted", "users")))
+    test = Window.partitionBy("test_name")  # a row per variant
+    base = lambda name: F.first(name).over(test.orderBy("_place"))
+    pooled = F.try_divide(F.col("converted") + base("converted"), F.col("users") + base("users"))
+    spread = F.sqrt(pooled * (1 - pooled) * (F.try_divide(F.lit(1.0), "users") + F.try_divide(F.lit(1.0), base("users"))))
+    lift = F.when(F.col("_place") > 0, F.col("conversion_rate") - base("conversion_rate"))
+    expected = F.try_divide(F.sum("users").over(test) * F.col("_weight"), F.sum("_weight").over(test))
+    rows = rows.withColumns({"lift": lift, "_z": F.try_divide(lift, spread), "expected_users": expected})
+    rows = rows.withColumn("_off", F.try_divide(F.pow(F.col("users") - F.col("expected_users"), 2), "expected_users"))
+    chi2 = F.when(F.count("_off").over(test) == F.count(F.lit(1)).over(test), F.sum("_off").over(test))
+    return rows.withColumn("split_chi2", F.when(chi2 < 1e-9, 0.0).otherwise(chi2)).select(
+        *key, "variant_name", "primary_metric", "users", "converted", "conversion_rate", "lift",
+        _two_sided("_z").alias("p_value"), "expected_users", "split_chi2")

@@ -7,6 +7,8 @@ records, tile claims and the zoom pyramid derive from first visits.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,6 +60,14 @@ def classify_tile_visits(tiled_fixes: DataFrame, known_tiles: DataFrame) -> Data
             .drop("_new"))
 
 
+def first_visits(tiled_fixes: DataFrame, known_tiles: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The first visits alone: per player and tile not yet held, the earliest fix's
+    ``timestamp`` and ``seq`` and its columns ``keep``, straight from the aggregation."""
+    held = known_tiles.select(*USER_TILE).distinct()
+    return (tiled_fixes.groupBy(*USER_TILE).agg(F.min(F.struct("timestamp", "seq", *keep)).alias("_first"))
+            .join(held, on=USER_TILE, how="left_anti").select(*USER_TILE, "_first.*"))
+
+
 def explored_tiles(first_visits: DataFrame, zoom: int = geo.DEFAULT_ZOOM) -> DataFrame:
     """Explored-point records: tile, anchor as 10-decimal text, zoom, epoch seconds."""
     a = with_anchor(first_visits)

@@ -135,6 +135,12 @@ def _conversions(spark, d):
     return X.attribute_conversions(_t(spark, d, "conversion_calls"), _stored(spark, d))
 
 
+def judge_experiments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decision report of every experiment; all stored assignments count as players."""
+    return X.judge_experiments(_t(spark, tables_dir, "experiments"), _t(spark, tables_dir, "assignments"),
+                               _conversions(spark, tables_dir))
+
+
 def attribute_conversions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Attribute conversion calls and emit one ``ab_test_conversion`` action each."""
     out_dir = out_dir or new_run_folder(spark, "conversions")

@@ -11,6 +11,7 @@ from waymark.operators import admission as AD
 from waymark.operators import dashboard as D
 from waymark.operators import device_rules as V
 from waymark.operators import events as EV
+from waymark.operators import server_rules as R
 from waymark.operators import tiles as TL
 from waymark.operators import trajectory as TR
 from waymark.session import new_run_folder
@@ -92,18 +93,32 @@ def classify_tile_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _visits(spark, tables_dir).select("seq", "user_id", "timestamp", *TL.TILE, "first_visit")
 
 
-def _first_visits(spark, d) -> DataFrame:
-    return _visits(spark, d).where(F.col("first_visit"))
+def _first_visits(spark, d, keep=()) -> DataFrame:
+    return TL.first_visits(_tiled(spark, d), read_table(spark, d, "known_tiles"), keep)
 
 
 def rapid_exploration(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.rapid_exploration(_first_visits(spark, tables_dir))
 
 
+POSITION = ["latitude", "longitude"]
+DEVICE_FIELDS = ["session_id", "device_id", "platform", "accuracy", "speed"]
+
+
+def _suspicious_reports(spark, d, keep=()) -> DataFrame:
+    verdicts = V.location_verdicts(_feats(spark, d), keep=["n_before", *keep])
+    rapid = V.rapid_exploration(_first_visits(spark, d, [*POSITION, *keep]), keep=[*POSITION, *keep])
+    return V.suspicious_reports(verdicts, rapid, keep)
+
+
 def score_suspicious_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    verdicts = V.location_verdicts(_feats(spark, tables_dir))
-    rapid = V.rapid_exploration(_first_visits(spark, tables_dir))
-    return V.score_suspicious_events(verdicts, rapid, TR.fixes(_gps(spark, tables_dir)))
+    return _suspicious_reports(spark, tables_dir).drop("details")
+
+
+def build_suspicious_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The suspicious-activity envelopes devices send, with the details that show
+    why each was raised."""
+    return EV.suspicious_events(_suspicious_reports(spark, tables_dir, DEVICE_FIELDS), keep=["seq", "suspicious_type"])
 
 
 def explored_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,35 +161,34 @@ def run_record_locations(spark: SparkSession, tables_dir: str, out_dir: str, max
     risky fixes (they stay in history), tiles accepted fixes, finds first
     visits against the tiles the store already holds, flags rapid
     exploration, and writes: tile claims, explored-point records, the tile
-    pyramid, and the events the devices would send (one exploration event per
+    pyramid over these and the tiles already held, and the events the devices would send (one exploration event per
     first visit at the raw position, a tile_revisited action per accepted
     revisit, a location_rejected action per rejected fix, and the
     suspicious-activity events)."""
     known = read_table(spark, tables_dir, "known_tiles")
     admitted = admit_fixes(spark, tables_dir)
-    feats = V.device_features(admitted)
-    verdicts = V.location_verdicts(feats)
-    verdicts.write.mode("overwrite").parquet(f"{out_dir}/verdicts")
-    verdicts = spark.read.parquet(f"{out_dir}/verdicts")
-    judged = admitted.join(verdicts.select("seq", F.col("risk_score").alias("fraud_score"),
-                                           F.col("reason").alias("verdict_reason")), on="seq")
-    accepted = judged.where(F.col("fraud_score") <= max_risk)
-    rejected = judged.where(F.col("fraud_score") > max_risk)
+    # Verdicts are stored with their fix's columns; all that follows derives from them.
+    judged = V.location_verdicts(V.device_features(admitted), keep=["n_before", *DEVICE_FIELDS])
+    judged.write.mode("overwrite").parquet(f"{out_dir}/verdicts")
+    judged = spark.read.parquet(f"{out_dir}/verdicts")
+    accepted = judged.where(F.col("risk_score") <= max_risk)
+    rejected = judged.where(F.col("risk_score") > max_risk)
     visits = TL.classify_tile_visits(TL.assign_tiles(accepted), known)
     visits.write.mode("overwrite").parquet(f"{out_dir}/visits")
     visits = spark.read.parquet(f"{out_dir}/visits")
     first = visits.where(F.col("first_visit"))
-    rapid = V.rapid_exploration(first)
+    carried = [*POSITION, *DEVICE_FIELDS]
+    rapid = V.rapid_exploration(first, keep=carried)
     claims = (TL.with_anchor(first)
               .join(rapid.select("seq", F.lit(True).alias("_rapid")), on="seq", how="left")
               .select("seq", "user_id", "timestamp", F.col("anchor_lat").alias("lat"),
-                      F.col("anchor_lng").alias("lng"), *TL.TILE, "fraud_score",
+                      F.col("anchor_lng").alias("lng"), *TL.TILE, F.col("risk_score").alias("fraud_score"),
                       F.coalesce("_rapid", F.lit(False)).alias("exploration_suspicious")))
     claims.write.mode("overwrite").parquet(f"{out_dir}/tile_claims")
     explored = TL.explored_tiles(first)
     explored.write.mode("overwrite").parquet(f"{out_dir}/explored_tiles")
-    TL.tile_pyramid(spark.read.parquet(f"{out_dir}/explored_tiles")).write.mode("overwrite") \
-        .parquet(f"{out_dir}/tile_pyramid")
+    held = TL.merge_explored_tiles(spark.read.parquet(f"{out_dir}/explored_tiles"), known)
+    TL.tile_pyramid(held).write.mode("overwrite").parquet(f"{out_dir}/tile_pyramid")
     events = EV.exploration_events(first, keep=["seq"])
     revisits = visits.where(~F.col("first_visit"))
     events = events.unionByName(EV.user_action_events(
@@ -183,12 +197,9 @@ def run_record_locations(spark: SparkSession, tables_dir: str, out_dir: str, max
          "latitude": F.col("latitude"), "longitude": F.col("longitude")}, keep=["seq"]))
     events = events.unionByName(EV.user_action_events(
         rejected, "location_rejected",
-        {"reason": F.col("verdict_reason"), "risk_score": F.col("fraud_score"),
+        {"reason": F.col("reason"), "risk_score": F.col("risk_score"),
          "latitude": F.col("latitude"), "longitude": F.col("longitude")}, keep=["seq"]))
-    suspicious = V.score_suspicious_events(verdicts, rapid, admitted)
-    events = events.unionByName(EV.suspicious_events(
-        suspicious.join(admitted.select("seq", "session_id", "device_id", "platform", "accuracy", "speed"),
-                        on="seq"), keep=["seq"]))
+    events = events.unionByName(EV.suspicious_events(V.suspicious_reports(judged, rapid, DEVICE_FIELDS), keep=["seq"]))
     events.write.mode("overwrite").parquet(f"{out_dir}/events")
 
 
@@ -198,6 +209,20 @@ def record_locations(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return spark.read.parquet(f"{out_dir}/tile_claims")
 
 
+def audit_tile_claims(spark: SparkSession, tables_dir: str, disputed_from: float = 80.0) -> DataFrame:
+    """Every accepted tile claim with what the server's fraud rules say of its fix.
+
+    The server judges a fix among all of the player's, also those that the device
+    did not admit or accept. Claims with a risk of at least ``disputed_from`` are
+    disputed, since their tiles may have been gained by cheating."""
+    alerts = R.detect_fraud(_gps(spark, tables_dir)).groupBy("seq").agg(
+        F.array_sort(F.collect_list("alert_type")).alias("server_alerts"), F.max("risk_score").alias("server_risk"))
+    claims = record_locations(spark, tables_dir).drop("lat", "lng").join(alerts, on="seq", how="left")
+    risk = F.coalesce("server_risk", F.lit(0.0))
+    return claims.withColumns({"server_alerts": F.coalesce("server_alerts", F.array().cast("array<string>")),
+                               "server_risk": risk, "disputed": risk >= disputed_from})
+
+
 ERASE_TABLES = ["known_tiles", "gps_fixes", "assignments"]
 
 
@@ -218,7 +243,7 @@ def erase_users(spark: SparkSession, tables_dir: str, users: list[str] | None =
     for name in ERASE_TABLES:
         src = (spark.read.parquet(f"{source_dir}/{name}") if source_dir
                else read_table(spark, tables_dir, name))
-        kept = src.join(F.broadcast(erase) if users is not None else erase, on="user_id", how="left_anti")
+        kept = src.join(erase, on="user_id", how="left_anti")
 
         obs = Observation(f"erase_{name}")
         kept.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(f"{out_dir}/{name}")
