@@ -3,6 +3,8 @@
 import datetime as dt
 from collections import Counter, defaultdict
 
+from tests.compare import assert_same_rows
+from tests.conftest import duck_for
 from waymark.operators import dashboard, events
 from waymark.plans import etl, exploration
 from waymark.plans import dashboard as reports
@@ -63,3 +65,16 @@ def test_retention(spark, sf001):
            for r in reports.retention_cohorts(spark, sf001).collect()}
     assert got == {(c, n): (size[c], k, k / size[c]) for (c, n), k in active.items()}
     assert dashboard.retention_cohorts(spark.createDataFrame([_event("anonymous"), _event(None)], GAME_EVENTS)).count() == 0
+
+
+def test_rebuilt_history(spark, sf0001, scratch):
+    out = f"{scratch}/history"
+    report = etl.run_history_rebuild(spark, sf0001, out)
+    raw = read_table(spark, sf0001, "game_events")
+    once = etl.deduplicate_events(spark, sf0001).collect()
+    assert report == {"rows_read": raw.count(), "resends_collapsed": raw.count() - len(once),
+                      "undated": sum(r["timestamp"] is None for r in once)}
+    assert_same_rows(etl.rebuild_event_history(spark, sf0001, out), duck_for(sf0001), etl.REBUILD_EVENT_HISTORY_SQL)
+    dated = [r for r in once if r["timestamp"] is not None]
+    lines = spark.read.json(f"{out}/serving/actions")
+    assert lines.count() == sum(r["event_type"] == "user_action" for r in dated)

@@ -114,3 +114,22 @@ def test_judged_attributes_matches_window_top_one(spark):
     w = Window.partitionBy("user_id").orderBy(F.desc_nulls_last("last_seen"), F.desc_nulls_last("device_id"))
     expected = sorted(df.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r").collect())
     assert sorted(judged_attributes(df).collect()) == expected
+
+
+def test_stopped_run_still_emits_its_events(spark, sf0001, scratch):
+    done, stopped = os.path.join(scratch, "done"), os.path.join(scratch, "stopped")
+    new = X.sticky_assignments(spark, sf0001, store_dir=done).where("is_new").count()
+    # a run that stored its assignments and went no further
+    spark.read.parquet(f"{done}/assignments").write.partitionBy("run").parquet(f"{stopped}/assignments")
+    for _ in range(2):
+        assert X.sticky_assignments(spark, sf0001, store_dir=stopped).where("is_new").count() == 0
+        assert spark.read.parquet(f"{stopped}/events").count() == new > 0
+
+
+def test_damaged_store_is_no_empty_store(spark, sf0001, scratch):
+    store = os.path.join(scratch, "damaged")
+    os.makedirs(f"{store}/assignments/run=1")
+    with open(f"{store}/assignments/run=1/part-0.parquet", "w") as file:
+        file.write("made up for the test: not a Parquet file")
+    with pytest.raises(Exception, match="part-0.parquet"):
+        X.sticky_assignments(spark, sf0001, store_dir=store).collect()

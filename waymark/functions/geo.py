@@ -65,8 +65,12 @@ def anchor_lat(y, z) -> Column:
 
 
 def fixed10(c) -> Column:
-    """Fixed-point text with exactly 10 decimals, rounded half away from zero."""
-    return _col(c).cast("decimal(24,10)").cast("string")
+    """Fixed-point text with exactly 10 decimals, rounded half away from zero.
+
+    Built from the digits, since decimals near zero may print with an exponent."""
+    value = _col(c).cast("decimal(14,10)")
+    digits = F.concat(F.lit("0" * 10), F.abs(value * 10**10).cast("bigint").cast("string"))
+    return F.concat(F.when(value < 0, "-").otherwise(""), F.regexp_replace(digits, r"^0*(\d+)(\d{10})$", "$1.$2"))
 
 
 def _pow2(zoom) -> Column:

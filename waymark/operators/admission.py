@@ -6,30 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY_M = 50.0
-# Region tables up to this many boxes are compiled into the filter itself;
-# larger ones are matched by a join on one-degree grid cells.
-MAX_INLINE_REGIONS = 1000
+# Regions are matched by the grid cells, so many degrees wide, that they touch.
 GRID_DEG = 1.0
 
 
-def _inside(lat: Column, lng: Column, r) -> Column:
-    return ((lat >= F.lit(r["min_lat"])) & (lat <= F.lit(r["max_lat"]))
-            & (lng >= F.lit(r["min_lng"])) & (lng <= F.lit(r["max_lng"])))
-
-
 def _grid_cells(lo: str, hi: str) -> Column:
     return F.sequence(F.floor(F.col(lo) / GRID_DEG).cast("int"), F.floor(F.col(hi) / GRID_DEG).cast("int"))
 
 
 def drop_blocked(fixes: DataFrame, regions: DataFrame) -> DataFrame:
     """Removes fixes inside any region box, bounds included."""
-    boxes = regions.select("min_lat", "max_lat", "min_lng", "max_lng").limit(MAX_INLINE_REGIONS + 1).collect()
-    if len(boxes) <= MAX_INLINE_REGIONS:
-        lat, lng = F.col("latitude"), F.col("longitude")
-        blocked = F.lit(False)
-        for r in boxes:
-            blocked = blocked | _inside(lat, lng, r)
-        return fixes.where(~F.coalesce(blocked, F.lit(False)))
     cells = (regions.select("min_lat", "max_lat", "min_lng", "max_lng",
                             F.explode(_grid_cells("min_lat", "max_lat")).alias("_clat"))
              .select("*", F.explode(_grid_cells("min_lng", "max_lng")).alias("_clng")))

@@ -203,6 +203,52 @@ def daily_event_etl(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY
     return sinks.read_day(spark, f"{out_dir}/daily_user_metrics", day, schema).select(*DAILY_COLUMNS)
 
 
+def run_history_rebuild(spark: SparkSession, tables_dir: str, out_dir: str,
+                        files: dict[str, int] | None = None) -> dict:
+    """Rebuild every curated table, metric table and serving extract from all raw events.
+
+    Copies and resends count once, on the UTC day of their own timestamp, however
+    late they arrived; undated events are set aside. All tables under ``out_dir``
+    are replaced as a whole. Returns the rows read, resends collapsed and events
+    set aside. ``files`` has the most files per extract and day."""
+    seen = Observation("history_read")
+    (deduplicate(_events(spark, tables_dir))
+     .observe(seen, F.sum("deliveries").alias("rows"), F.count(F.lit(1)).alias("events"), F.count("timestamp").alias("dated"))
+     .write.mode("overwrite").parquet(f"{out_dir}/events"))
+    events = spark.read.parquet(f"{out_dir}/events")
+    events.where(F.col("timestamp").isNull()).write.mode("overwrite").parquet(f"{out_dir}/set_aside")
+    dated = events.where(F.col("timestamp").isNotNull())
+
+    def written(rows: DataFrame, name: str, partitions: list[str]) -> DataFrame:
+        sinks.write_partitioned(rows, f"{out_dir}/{name}", partitions, replace_all=True)
+        return spark.read.schema(rows.schema).parquet(f"{out_dir}/{name}").select(*rows.columns)
+
+    locations, actions, suspicious = (written(build(dated), name, sinks.EVENT_PARTITIONS) for name, build in C.CURATED.items())
+    sessions = written(S.session_and_daily(locations, actions)[2], "session_metrics", sinks.METRIC_PARTITIONS)
+    daily = written(S.daily_user_metrics(sessions), "daily_user_metrics", sinks.METRIC_PARTITIONS)
+    extracts = {"locations": C.serving_locations(locations), "actions": C.serving_actions(actions),
+                "suspicious": C.serving_suspicious(suspicious), "daily": C.serving_daily(daily)}
+    for name, rows in extracts.items():
+        part = F.pmod(F.xxhash64(*rows.columns), F.lit({**SERVING_FILES, **(files or {})}[name]))
+        (rows.withColumn("date", utc_date_text("__time")).repartition("date", part)
+         .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("date")
+         .json(f"{out_dir}/serving/{name}"))
+    found = seen.get
+    rows_read = int(found["rows"] or 0)
+    report = {"rows_read": rows_read, "resends_collapsed": rows_read - found["events"],
+              "undated": found["events"] - found["dated"]}
+    log.info("history rebuild: %s", report)
+    return report
+
+
+def rebuild_event_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the rebuild and return the daily player metrics of all days as written."""
+    out_dir = out_dir or new_run_folder(spark, "event-history")
+    run_history_rebuild(spark, tables_dir, out_dir)
+    schema = daily_user_metrics(spark, tables_dir).schema
+    return spark.read.schema(schema).parquet(f"{out_dir}/daily_user_metrics").select(*DAILY_COLUMNS)
+
+
 def serving_extracts(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY,
                      out_dir: str | None = None, files: dict[str, int] | None = None) -> DataFrame:
     """Write the serving extracts of ``day`` and report the lines written per extract."""
@@ -395,3 +441,11 @@ UNION ALL SELECT 'suspicious', count(*) FROM ({suspicious_activities_sql(_in_day
 UNION ALL SELECT 'daily', count(*) FROM ({daily_user_metrics_sql(_in_day_sql(DEFAULT_DAY))})"""
 
 REGISTER_LOCATION_TABLE_SQL = LOCATION_EVENTS_SQL
+
+# Copies and resends of an event as one row, undated events left out.
+REBUILD_EVENT_HISTORY_SQL = f"""
+WITH once AS (
+  SELECT DISTINCT event_type, timestamp, user_id, session_id, device_info, location,
+         map_from_entries(list_sort(list_filter(coalesce(map_entries(metadata), []), lambda e: e.key <> 'retry_count'))) AS metadata
+  FROM game_events WHERE timestamp IS NOT NULL)
+SELECT * FROM ({daily_user_metrics_sql("once")})"""

@@ -58,11 +58,32 @@ def assign_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 ASSIGNMENT_COLUMNS = ["user_id", "test_name", "variant_id", "variant_name", "assignment_timestamp", "config"]
 
 
-def _read_store(spark: SparkSession, path: str) -> DataFrame | None:
+STORE_SCHEMA = ("user_id string, test_name string, variant_id string, variant_name string, "
+                "assignment_timestamp bigint, config map<string,string>, run string")
+
+
+def _read_store(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What earlier runs stored under ``path``; no rows if there was none yet."""
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def _emit_assignment_events(spark: SparkSession, store_dir: str) -> None:
+    """Write one action per stored assignment for every run that has none yet, so a
+    run that stopped after storing its assignments is made up for by the next."""
+    emitted = _read_store(spark, f"{store_dir}/events", "run string").select("run").distinct()
+    pending = _read_store(spark, f"{store_dir}/assignments", STORE_SCHEMA).join(emitted, on="run", how="left_anti")
+    actions = user_action_events(
+        pending, "ab_test_assignment",
+        {"test_name": F.col("test_name"), "variant_id": F.col("variant_id"),
+         "variant_name": F.col("variant_name"),
+         "assignment_timestamp": F.col("assignment_timestamp").cast("string")},
+        timestamp=F.col("assignment_timestamp"), keep=["run"])
+    actions.write.mode("append").partitionBy("run").parquet(f"{store_dir}/events")
 
 
 def run_assignment_job(spark: SparkSession, tables_dir: str, store_dir: str, at: str = DEFAULT_AT) -> DataFrame:
@@ -77,15 +98,14 @@ def run_assignment_job(spark: SparkSession, tables_dir: str, store_dir: str, at:
     at_ms = parse_instant_ms(at)
     store_path = f"{store_dir}/assignments"
     stored_src = _t(spark, tables_dir, "assignments").select(*ASSIGNMENT_COLUMNS)
-    appended = _read_store(spark, store_path)
-    if appended is not None:
-        stored_src = stored_src.unionByName(appended.select(*ASSIGNMENT_COLUMNS))
+    stored_src = stored_src.unionByName(_read_store(spark, store_path, STORE_SCHEMA).select(*ASSIGNMENT_COLUMNS))
     attrs = _attributes(spark, tables_dir)
     users = attrs.select("user_id").distinct()
     stored = X.stored_assignments(stored_src).join(users, on="user_id", how="left_semi")
     tests = X.load_configs(_t(spark, tables_dir, "experiments"))
     fresh = X.new_assignments(attrs, tests, at_ms)
     if fresh is None:
+        _emit_assignment_events(spark, store_dir)
         return stored.withColumn("is_new", F.lit(False)).select(*ASSIGNMENT_COLUMNS, "is_new")
     fresh = fresh.join(stored.select("user_id", "test_name"), on=["user_id", "test_name"], how="left_anti")
     # Each run appends its own partition of the store, read back as this
@@ -93,13 +113,7 @@ def run_assignment_job(spark: SparkSession, tables_dir: str, store_dir: str, at:
     run_path = f"{store_path}/run={uuid.uuid4().hex[:12]}"
     fresh.write.mode("overwrite").parquet(run_path)
     fresh = spark.read.parquet(run_path)
-    actions = user_action_events(
-        fresh, "ab_test_assignment",
-        {"test_name": F.col("test_name"), "variant_id": F.col("variant_id"),
-         "variant_name": F.col("variant_name"),
-         "assignment_timestamp": F.col("assignment_timestamp").cast("string")},
-        timestamp=F.col("assignment_timestamp"))
-    actions.write.mode("append").parquet(f"{store_dir}/events")
+    _emit_assignment_events(spark, store_dir)
     result = stored.withColumn("is_new", F.lit(False)).unionByName(fresh.withColumn("is_new", F.lit(True)))
     return result.select(*ASSIGNMENT_COLUMNS, "is_new")
 
