@@ -93,13 +93,15 @@ def test_alarms(spark, sf001, scratch):
     out = os.path.join(scratch, "vol")
     J.run_until_caught_up(J.start_volume_alarm(
         SR.read_record_stream(spark, f"{sf001}/[s]tream_records.parquet"), out, threshold=20))
-    alarms = J.volume_alarms_from_counts(spark, out, 20).collect()
+    alarms = J.volume_alarms(spark, out).collect()
     counts = spark.read.parquet(f"{sf001}/stream_records.parquet").groupBy(
         F.window("arrived_at", "5 minutes").alias("w")).count().collect()
     by_start = {r["w"]["start"]: r["count"] for r in counts}
     import datetime as dt
-    expected = {s for s, c in by_start.items() if c > 20 and by_start.get(s - dt.timedelta(minutes=5), 0) > 20}
-    assert {r["window_start"] for r in alarms} == expected
+    step = dt.timedelta(minutes=5)
+    expected = {(s, s + step, c, by_start.get(s - step, 0)) for s, c in by_start.items()
+                if c > 20 and by_start.get(s - step, 0) > 20}
+    assert {tuple(r) for r in alarms} == expected and len(alarms) == len(expected) > 0
     hr = streams.high_risk_alarm(spark, sf001, threshold=1, out_dir=os.path.join(scratch, "hr"))
     assert all(r["high_risk_alerts"] > 1 for r in hr.collect())
 
@@ -157,16 +159,26 @@ def test_late_fix_in_arrival_order():
     assert sum(a["alert_type"] == "rapid_location_updates" for alerts in late for a in alerts) == 9
 
 
-def test_volume_alarms_published_once_across_batches(spark, sf001, scratch):
-    prepared = _split_source(spark, sf001, os.path.join(scratch, "prepared"), parts=4)
+def test_volume_alarms_keep_one_final_row_across_batches(spark, sf001, scratch):
+    # every file holds records of all periods, so later batches bring late records
+    records = spark.read.parquet(f"{sf001}/stream_records.parquet")
     live = os.path.join(scratch, "live")
-    os.makedirs(live)
-    _stage(prepared, live)
-    out = os.path.join(scratch, "vol")
+    records.repartition(4).write.parquet(live)
+    whole, cut = os.path.join(scratch, "whole"), os.path.join(scratch, "cut")
+    J.run_until_caught_up(J.start_volume_alarm(SR.read_record_stream(spark, live), whole, threshold=15))
     J.run_until_caught_up(J.start_volume_alarm(
-        SR.read_record_stream(spark, live, max_files_per_trigger=1), out, threshold=15))
-    published = spark.read.parquet(os.path.join(out, "volume_alarms"))
-    starts = [r["window_start"] for r in published.collect()]
-    assert starts and len(starts) == len(set(starts))
-    final = {r["window_start"] for r in J.volume_alarms_from_counts(spark, out, 15).collect()}
-    assert set(starts) == final
+        SR.read_record_stream(spark, live, max_files_per_trigger=1), cut, threshold=15))
+    published = _sorted(J.volume_alarms(spark, cut))
+    assert published == _sorted(J.volume_alarms(spark, whole)) and published
+
+
+def test_high_risk_alarms_count_late_alerts(spark, scratch):
+    # made-up alerts: two batches for one period, days of other alerts between them
+    live, out = os.path.join(scratch, "live"), os.path.join(scratch, "out")
+    late = 300_000 * 1000
+    for batch in ([late] * 3, [late + 10**9], [late + 1] * 2 + [late + 300_000]):
+        rows = spark.createDataFrame([(t, 95.0) for t in batch], "timestamp bigint, risk_score double")
+        rows.coalesce(1).write.mode("append").parquet(live)
+        alerts = spark.readStream.schema(rows.schema).parquet(live)
+        J.run_until_caught_up(J.start_high_risk_alarm(alerts, out, threshold=2))
+    assert [r["high_risk_alerts"] for r in J.high_risk_alarms(spark, out).collect()] == [5]
