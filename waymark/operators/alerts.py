@@ -61,7 +61,7 @@ def cooldown_fold(keys_user: np.ndarray, keys_type: np.ndarray, ts: np.ndarray,
         if expiry is None and entry is not None and entry[a] != NO_EXPIRY:
             expiry = int(entry[a])
         seg = ts[a:b]
-        seg_high = high[(high >= a) & (high < b)]
+        seg_high = high[np.searchsorted(high, a):np.searchsorted(high, b)]
         i = a
         while i < b:
             j = i if expiry is None else max(i, a + int(np.searchsorted(seg, expiry, side="left")))
