@@ -64,6 +64,19 @@ def _record(row: dict, captured: str) -> bytes:
     return gzip.compress(head.encode() + block + b"\r\n\r\n", 6, mtime=0)
 
 
+def _typed(rows: Iterator[dict]) -> Iterator[dict]:
+    """Records with their type; a note of what a record refers to comes right before it."""
+    place, known = None, {}
+    for row in rows:
+        if (row["key"], row["page_id"]) != place:
+            place, known = (row["key"], row["page_id"]), {}
+        if row["is_record"]:
+            refers_to = known.get(row["digest"])
+            yield row | {"refers_to": refers_to, "record_type": "response" if refers_to is None else "revisit"}
+        else:
+            known[row["digest"]] = row["refers_to"]
+
+
 def _parsed(member: bytes) -> dict:
     """A record's fields, checked against its payload digest."""
     head, _, rest = gzip.decompress(member).partition(b"\r\n\r\n")
@@ -95,14 +108,16 @@ def write_archive(pages: DataFrame, folder: str | None = None, captured: str = "
                         capture_key(F.col(url)).alias("key"))
     first = (rows.filter("large").groupBy(F.col("digest").alias("_digest"))
              .agg(F.max("page_id").alias("_first"), F.count("*").alias("_n")).filter("_n > 1"))
-    revisit = F.coalesce(F.col("large") & (F.col("page_id") != F.col("_first")), F.lit(False))
-    typed = (rows.join(first, F.col("digest") == F.col("_digest"), "left")
-             .withColumn("record_type", F.when(revisit, "revisit").otherwise("response"))
-             .withColumn("refers_to", F.when(revisit, F.col("_first"))).drop("_digest", "_first", "_n", "large"))
-    ordered = typed.repartitionByRange(spread(pages), "key", "page_id").sortWithinPartitions("key", "page_id")
+    # Payloads are shuffled once, into the archive's order. What the revisits refer to is
+    # found without them and sorted in before their records.
+    notes = (rows.filter("large").select("key", "page_id", "digest").join(first, F.col("digest") == F.col("_digest"))
+             .filter("page_id != _first").select("key", "page_id", "digest", F.col("_first").alias("refers_to")).distinct())
+    both = rows.drop("large").withColumn("is_record", F.lit(True)).unionByName(
+        notes.withColumn("is_record", F.lit(False)), allowMissingColumns=True)
+    ordered = both.repartitionByRange(spread(pages), "key", "page_id").sortWithinPartitions("key", "page_id", "is_record")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for k in range(len(batch)) for row in batch.slice(k, 1).to_pylist())
+        rows = _typed(row for batch in batches for k in range(len(batch)) for row in batch.slice(k, 1).to_pylist())
         first = next(rows, None)
         if first is None:
             return
