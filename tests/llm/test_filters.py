@@ -45,6 +45,19 @@ def test_filter_keeps_columns_of_any_name(spark, docs):
     assert quality.keep_good_documents(docs.limit(0)).count() == 0
 
 
+def test_stop_words_count_by_their_share(spark):
+    # made up for this test
+    russian = "Река течёт мимо старой мельницы к морю, где лодки стоят в ряд у берега и ждут утра. "
+    hindi = "नदी पुरानी चक्की के पास से होकर समुद्र तक जाती है जहाँ नावें किनारे पर खड़ी रहती हैं। "
+    texts = {" ".join(f"item{i}" for i in range(99)) + " a": False, "Fresh bread, warm soup, cold milk, ripe pears, green beans, sweet corn": True,
+             " ".join(f"word{i} word{i}x (on), word{i}y" for i in range(20)): True,
+             russian + "Вечером рыбаки возвращаются домой, разводят огонь, варят уху и рассказывают детям старые истории про большую рыбу.": True,
+             hindi + "बच्चे सुबह स्कूल जाते हैं और शाम को घर लौटकर अपनी दादी से कहानियाँ सुनते हैं।": True}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = {r["doc_id"] for r in quality.keep_good_documents(docs).collect()}
+    assert kept == {i for i, keep in enumerate(texts.values()) if keep}
+
+
 def test_token_counts_equal_the_library(docs):
     from tokenizers import Tokenizer
 

@@ -19,15 +19,18 @@ WINDOW = 5  # words in a window whose repetition counts
 # match for each word, looking ahead to the words after it.
 WINDOWS = r"(?=([^ ]++(?: [^ ]++){%d}))[^ ]++" % (WINDOW - 1)
 
-# Frequent function words of English, French, German and Spanish. Running text
-# of any length has some of them; lists, tables and shouted text mostly don't.
+# Frequent function words of English, French, German and Spanish. A fifth or more
+# of the words in running text are such; in lists and tables few are.
 STOP_WORDS = (
     "the", "and", "of", "to", "a", "in", "is", "that", "for", "it", "with", "was", "on", "by",
     "le", "la", "les", "de", "des", "du", "et", "un", "une", "que", "qui", "dans", "pour", "en",
     "der", "die", "das", "und", "ein", "eine", "zu", "mit", "den", "von", "auf", "ist",
     "el", "los", "las", "y", "por", "con", "para", "una", "se", "del",
 )
-ANY_STOP_WORD = "(?:^| )(?:" + "|".join(w for s in STOP_WORDS for w in (s, s.capitalize())) + ")(?: |$)"
+# A stop word between blanks, with or without punctuation around it.
+STOP_WORD = (r"(?:^| )[^\p{L}\p{N} ]*+(?:" + "|".join(w for s in STOP_WORDS for w in (s, s.capitalize()))
+             + r")(?=[^\p{L}\p{N} ]*+(?: |$))")
+STOP_WORDS_FROM = 30  # shorter texts may have few stop words by chance
 
 
 @dataclass(frozen=True)
@@ -43,7 +46,7 @@ RULES = (
     Rule("mean_word_chars", 2.0, 15.0),
     Rule("symbols_per_word", high=0.1),
     Rule("upper_share", high=0.4),
-    Rule("has_stop_word", low=1),
+    Rule("stop_word_share", low=0.05),
     Rule("duplicate_line_share", high=0.5),
 )
 
@@ -94,14 +97,18 @@ def measures(docs: DataFrame, text: str = "text") -> DataFrame:
         F.size("_lines").cast("long").alias("n_lines"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         _repeated_words(F.col("_windows")).cast("long").alias("n_repeat_words"),
-        F.col("_words").rlike(ANY_STOP_WORD).cast("long").alias("has_stop_word"),
+        F.regexp_count("_words", F.lit(STOP_WORD)).cast("long").alias("n_stop_words"),
+        count(r"[\p{L}\p{M}&&[^\p{IsLatin}]]+").cast("long").alias("n_other_letters"),
     )
     counted = parts.withColumn("measures", counts).drop("_words", "_lines", "_windows")
     m = F.col("measures")
     ratio = lambda a, b: F.coalesce(F.try_divide(m[a], m[b]), F.lit(0.0))
+    # the stop words say nothing about short texts and those mostly in other scripts
+    unjudged = (m["n_words"] < STOP_WORDS_FROM) | (2 * m["n_other_letters"] > m["word_chars"])
     return counted.withColumn("measures", m.withField("mean_word_chars", ratio("word_chars", "n_words"))
                               .withField("symbols_per_word", ratio("n_symbols", "n_words"))
                               .withField("upper_share", ratio("n_upper", "word_chars"))
+                              .withField("stop_word_share", F.when(unjudged, 1.0).otherwise(ratio("n_stop_words", "n_words")))
                               .withField("duplicate_line_share", ratio("n_dup_lines", "n_lines")))
 
 
