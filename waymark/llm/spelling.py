@@ -109,7 +109,7 @@ def neighbourhoods(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for k in range(symbols.shape[1] + 1):
             after = whole - before
             for s in range(SYMBOLS):
-                new = CODES[s] * powers[k]
+                new = CODES[s:s + 1] * powers[k]
                 other = symbols[:, k] != s if k < symbols.shape[1] else np.ones(len(of), bool)
                 yield of[other], _mixed(before + new + after * BASE)[other]
                 if k < symbols.shape[1]:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,8 +14,6 @@ from waymark.session import shared_root
 WORD = r"[^\x20\x09-\x0D]+"
 BLANKS = r"[\x20\x09-\x0D]+"
 
-_STORED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()  # where this run keeps its tables
-
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -38,7 +35,7 @@ def stored(rows: DataFrame, job: str) -> DataFrame:
     rows.write.parquet(path)
     spark.sparkContext._jvm.System.gc()  # shuffle files go once nothing refers to them
     table = spark.read.schema(rows.schema).parquet(path)
-    _STORED[table] = path
+    vars(table)["_stored_at"] = path
     return table
 
 
@@ -46,7 +43,7 @@ def discard(*tables: DataFrame) -> None:
     """Delete the files of tables that ``stored`` wrote in this run, when nothing reads them any more."""
     for table in tables:
         spark = table.sparkSession
-        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_STORED.pop(table))
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(vars(table).pop("_stored_at"))
         path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
