@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waymark.llm import exact_dedup, language, mixing, near_dedup, packing, quality, repeats, tokens, urls, warc
+from waymark.llm import exact_dedup, language, mixing, near_dedup, neighbours, packing, quality, repeats, tokens, urls, warc
 from waymark.llm.tables import read_table
 
 URL_RULES = (
@@ -76,3 +76,9 @@ def near_copy_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeat_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What removing repeated passages takes from every document."""
     return repeats.remove_repeats(read_table(spark, tables_dir, "documents")).drop("kept")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.select("vec_id").filter("vec_id % 20 = 0"))
