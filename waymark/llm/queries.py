@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waymark.llm import exact_dedup, language, mixing, near_dedup, neighbours, packing, quality, repeats, tokens, urls, warc
+from waymark.llm import alignment, exact_dedup, language, mixing, near_dedup, neighbours, packing, quality, repeats, tokens, urls, warc
 from waymark.llm.tables import read_table
 
 URL_RULES = (
@@ -82,3 +84,9 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     vectors = read_table(spark, tables_dir, "embeddings")
     return neighbours.nearest(vectors, vectors.select("vec_id").filter("vec_id % 20 = 0"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece vocabulary match in every document."""
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return alignment.alignment_counts(read_table(spark, tables_dir, "documents"), tokens.default_vocabulary(), pieces)
