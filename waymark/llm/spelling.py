@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymark.llm.tables import discard, stored
+from waymark.llm.tables import bitmap, discard, in_bitmap, stored
 
 LETTERS = re.compile("[A-Za-zÀ-ÿ]+")
 SLICE_CHARS = 1_000_000  # characters split at a time
@@ -25,7 +25,6 @@ HELD_WORDS = 200_000  # different words counted in memory at a time
 HELD_VARIANTS = 500_000  # neighbours made at a time
 
 SYMBOLS = 12
-BITMAP_BITS = 27  # the reduced vocabulary as a bitmap of 16 MiB, whatever its size
 
 _BASE = 0x9E3779B97F4A7C15
 BASE, INVERSE = np.uint64(_BASE), np.uint64(pow(_BASE, -1, 1 << 64))
@@ -129,13 +128,7 @@ def near_words(words: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(keys), *batch.columns], ["reduced", "near", "near_n"])
 
     vocabulary = stored(words.select("word", "n").mapInArrow(reduce, "reduced long, near string, near_n long"), "reduced-words")
-    place = F.shiftrightunsigned("reduced", 64 - BITMAP_BITS) + 1
-    blocks = vocabulary.groupBy(F.bitmap_bucket_number(place).alias("block")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
-    bitmap = np.zeros((1 << BITMAP_BITS) // 8, np.uint8)
-    for block, bits in blocks:
-        bitmap[(block - 1) * 4096:block * 4096] = np.frombuffer(bits, np.uint8)
-    known = words.sparkSession.sparkContext.broadcast(bitmap)
+    known = words.sparkSession.sparkContext.broadcast(bitmap(vocabulary, "reduced"))
 
     def look_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -148,8 +141,7 @@ def near_words(words: DataFrame) -> DataFrame:
                                                    names.take(pa.array(owner))], ["key", "word"])
 
             for owner, key in neighbourhoods(names.to_pylist()):
-                at = key >> np.uint64(64 - BITMAP_BITS)
-                there = (known.value[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+                there = in_bitmap(known.value, key)
                 owners.append(owner[there])
                 keys.append(key[there])
                 held += len(owners[-1])

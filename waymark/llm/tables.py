@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from waymark.session import shared_root
 # Words are runs of characters other than space, tab, line feed, vertical tab,
 # form feed and carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
+BITMAP_BITS = 27
 BLANKS = r"[\x20\x09-\x0D]+"
 
 
@@ -47,6 +49,23 @@ def discard(*tables: DataFrame) -> None:
         path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def bitmap(rows: DataFrame, key: str) -> np.ndarray:
+    """Which values the first ``BITMAP_BITS`` bits of ``key`` take: always 16 MiB, however many rows there are."""
+    place = F.shiftrightunsigned(key, 64 - BITMAP_BITS) + 1
+    blocks = rows.groupBy(F.bitmap_bucket_number(place).alias("block")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
+    bits = np.zeros((1 << BITMAP_BITS) // 8, np.uint8)
+    for block, part in blocks:
+        bits[(block - 1) * len(part):block * len(part)] = np.frombuffer(part, np.uint8)
+    return bits
+
+
+def in_bitmap(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether each 64-bit key may be in a :func:`bitmap`; false means that it isn't."""
+    at = keys.view(np.uint64) >> np.uint64(64 - BITMAP_BITS)
+    return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
 def spread(rows: DataFrame) -> int:
     """Number of slices that large groups are cut into: one per shuffle partition."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
