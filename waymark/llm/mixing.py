@@ -87,7 +87,7 @@ def plan_mix(docs: DataFrame, schedule: DataFrame, doc_id: str = "doc_id", text:
     # inside its slice a document lies where the rest of its hash puts it
     inside = F.pmod(F.shiftright("_hash", 10), F.lit(1 << 20)) / F.lit(1 << 20)
     place = F.coalesce(F.try_divide(F.col("before") + inside * F.col("words"), F.col("source_size")), inside)
-    copies = F.col("whole") + F.col("extra")
+    copies = F.least(F.col("whole") + F.col("extra"), F.lit(most))  # texts without words fit in once too often
     # whole rounds take a source's full size each, the last one only the rest
     used = lambda k: F.when(k < F.col("whole"), (k + place) * F.col("source_size")).otherwise(
         F.col("whole") * F.col("source_size") + place * F.col("rest"))

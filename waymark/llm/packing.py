@@ -78,10 +78,10 @@ def plan_sequences(counts: dict[int, int], size: int = SEQUENCE) -> list[tuple[i
     return plan
 
 
-def with_place(docs: DataFrame, name: str = "place") -> DataFrame:
-    """Add each row's place in the order in which ``docs``, a table read from Parquet files, was written."""
+def with_place(docs: DataFrame, *columns: str, name: str = "place") -> DataFrame:
+    """``columns`` and each row's place in the order in which ``docs``, a table read from Parquet files, was written."""
     file = F.regexp_extract(F.col("_metadata.file_name"), r"^part-(\d+)", 1).cast("long")
-    return docs.select("*", (file * FILE_ROWS + F.col("_metadata.row_index")).alias(name))
+    return docs.select(*columns, (file * FILE_ROWS + F.col("_metadata.row_index")).alias(name))
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text: str = "text",
@@ -157,5 +157,13 @@ def _in_order(placed: DataFrame) -> DataFrame:
 
 def pack_documents(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text: str = "text",
                    size: int = SEQUENCE, with_ids: bool = False, place: str | None = None) -> DataFrame:
-    """Tokenise, cut and place all documents; see ``token_pieces`` and ``pack``."""
-    return pack(stored(token_pieces(docs, vocabulary, doc_id, text, size, with_ids, place), "pieces"), size)
+    """Tokenise, cut and place all documents; see ``token_pieces`` and ``pack``.
+
+    Token ids stay in the stored pieces until all places are known.
+    """
+    pieces = token_pieces(docs, vocabulary, doc_id, text, size, with_ids, place)
+    if not with_ids:
+        return pack(stored(pieces, "pieces"), size)
+    pieces = stored(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces")
+    placed = pack(pieces.drop("ids"), size).withColumnRenamed("_row", "_placed")
+    return placed.join(pieces.select("_row", "ids"), F.col("_placed") == F.col("_row")).drop("_placed", "_row")

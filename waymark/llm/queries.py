@@ -47,10 +47,11 @@ def sequence_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mixture_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's words, its source's target and the words that the mix takes from it."""
+    """Every document's words, its source's target and the words that the mix takes from it, in training order."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "source")
     return mixing.plan_mix(docs, mixing.rotating_schedule(docs)).select(
-        "doc.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "positions")
+        "doc.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "positions").orderBy(
+        F.get("positions", F.lit(0)).asc_nulls_last())
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
