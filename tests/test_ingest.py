@@ -6,6 +6,8 @@ import os
 
 from pyspark.sql import functions as F
 
+from waymark.functions import geo
+from waymark.functions.timeparts import date_part_columns
 from waymark.plans import ingest
 from waymark.sources import stream_records as SR
 from waymark.sources import uploads as U
@@ -102,3 +104,23 @@ def test_reports_add_up(spark, sf001):
     assert ingest.record_quarantine(spark, sf001).count() == rejected
     bodies = spark.read.parquet(f"{sf001}/upload_batches.parquet").count()
     assert 0 < ingest.upload_quarantine(spark, sf001).count() < bodies
+
+
+def test_no_single_value_stops_a_job(spark):
+    # made up: nanoseconds, infinite and impossible positions, repeated keys
+    records = [_fix(timestamp=9_300_000_000_000_000), _fix(timestamp=2**63 - 1), _fix(location={"latitude": 1e12, "longitude": 2.0, "accuracy": 5.0})]
+    rows = [r.replace("1000000000000.0", "1e999") if isinstance(r, str) else r for r in records]
+    rows = [(k, "s", "u", None, r if isinstance(r, str) else r[-1]) for k, r in enumerate(rows)]
+    rows.append((9, "s", "u", None, rows[0][4].replace("9300000000000000", "5").replace('"user_id"', '"user_id": "x", "user_id"')))
+    got = {r["seq_no"]: r for r in SR.classify_records(spark.createDataFrame(rows, RECORD)).collect()}
+    assert [got[k]["reason"] for k in (0, 1, 2)] == ["missing_or_invalid_timestamp"] * 2 + ["missing_or_invalid_latitude"]
+    assert got[9]["status"] == "valid" and got[9]["user_id"] == "u"
+
+    twice = json.dumps(dict(ENV, metadata={"a": 1, "b": 2})).replace('"b": 2', '"a": 3')
+    events, bad = U.unpack_uploads(spark.createDataFrame([("b", None, "1", f'{{"events": [{twice}, {json.dumps(ENV)}]}}')], UPLOAD))
+    assert [r["metadata"].get("a") for r in events.orderBy("position").collect()] == ["3", None] and bad.count() == 0
+
+    event = "timestamp long, latitude double, longitude double"
+    odd = spark.createDataFrame([(9_300_000_000_000_000, 1e12, 1e12), (2**63 - 1, float("nan"), float("inf")), (0, 0.0, 0.0)], event)
+    parts = odd.select(*date_part_columns("timestamp"), geo.tile_x("longitude").alias("x"), geo.tile_y("latitude").alias("y")).collect()
+    assert [r["year"] for r in parts] == [None, None, 1970] and [(r["x"], r["y"]) for r in parts] == [(None, None)] * 2 + [(65536, 65536)]

@@ -32,19 +32,24 @@ def haversine_km(lat1, lon1, lat2, lon2) -> Column:
     return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(a))
 
 
+def on_earth(lat, lng) -> Column:
+    """Whether both are degrees that exist; false for null, NaN and infinite ones."""
+    return F.coalesce(_col(lat).between(-90.0, 90.0) & _col(lng).between(-180.0, 180.0), F.lit(False))
+
+
 def tile_x(lng, zoom: int | Column = DEFAULT_ZOOM) -> Column:
-    """Web Mercator column index; no clamping, so longitude 180 gives 2^zoom."""
+    """Web Mercator column index, null for impossible degrees; longitude 180 gives 2^zoom."""
     n = _pow2(zoom)
-    return F.floor((F.lit(0.5) + _col(lng) / 360.0) * n).cast("int")
+    return F.when(_col(lng).between(-180.0, 180.0), F.floor((F.lit(0.5) + _col(lng) / 360.0) * n).cast("int"))
 
 
 def tile_y(lat, zoom: int | Column = DEFAULT_ZOOM) -> Column:
-    """Web Mercator row index with the sine of latitude clamped to +-0.9999."""
+    """Web Mercator row index with the sine of latitude clamped to +-0.9999, null for impossible degrees."""
     n = _pow2(zoom)
     s = F.sin(F.radians(_col(lat)))
     s = F.least(F.greatest(s, F.lit(-MERCATOR_SIN_LIMIT)), F.lit(MERCATOR_SIN_LIMIT))
     merc = F.log((F.lit(1.0) + s) / (F.lit(1.0) - s)) / (4 * math.pi)
-    return F.floor((F.lit(0.5) - merc) * n).cast("int")
+    return F.when(_col(lat).between(-90.0, 90.0), F.floor((F.lit(0.5) - merc) * n).cast("int"))
 
 
 def tile_id(x, y, z) -> Column:

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 HOUR_MS = 3_600_000
 DAY_MS = 86_400_000
+# Years 1 to 9999. Devices also send nanoseconds or garbage; such times count as missing.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
 
 
 def event_time(ms_col="timestamp") -> Column:
-    """Epoch milliseconds as a TIMESTAMP (null stays null)."""
+    """Epoch milliseconds as a TIMESTAMP; null stays null, and so do times outside the calendar."""
     c = F.col(ms_col) if isinstance(ms_col, str) else ms_col
-    return F.timestamp_millis(c)
+    return F.when(c.between(FIRST_MS, LAST_MS), F.timestamp_millis(c))
 
 
 def date_part_columns(ms_col="timestamp") -> list[Column]:

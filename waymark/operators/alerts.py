@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waymark.functions.timeparts import event_time
 from waymark.operators.history import DEFAULT_SPLIT, HotKeySplit, estimated_bytes, find_hot_keys
 from waymark.operators.server_rules import DETAIL_FIELDS, RULES
 from waymark.session import shared_root
@@ -296,7 +297,7 @@ def alert_messages(graded: DataFrame) -> DataFrame:
 
 def alert_counts_by_type(emitted: DataFrame) -> DataFrame:
     """Emitted alerts per UTC day and type with distinct players and risk."""
-    day = F.date_format(F.timestamp_millis("timestamp"), "yyyy-MM-dd")
+    day = F.date_format(event_time("timestamp"), "yyyy-MM-dd")
     return (emitted.groupBy(day.alias("date"), "alert_type").agg(
         F.count(F.lit(1)).alias("alerts"),
         F.count_distinct("user_id").alias("users"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from waymark.operators.curated import double_text, meta
 from waymark.functions import geo
-from waymark.functions.timeparts import HOUR_MS, parse_instant_ms
+from waymark.functions.timeparts import HOUR_MS, event_time, parse_instant_ms
 from waymark.operators.history import DEFAULT_SPLIT, HotKeySplit, history_window, ordered_history, own_rows
 
 GRANULARITY = {"minute": "minute", "hour": "hour", "day": "day"}
@@ -96,7 +96,7 @@ def filter_events(df: DataFrame, interval: Interval, selectors: list[Selector] =
 
 
 def bucket_start(granularity: str, ts: str = "timestamp") -> Column:
-    return F.date_trunc(GRANULARITY[granularity], F.timestamp_millis(F.col(ts))).alias("bucket_start")
+    return F.date_trunc(GRANULARITY[granularity], event_time(ts)).alias("bucket_start")
 
 
 @dataclass(frozen=True)
@@ -213,7 +213,7 @@ def ab_test_results(events: DataFrame, test_name: str, interval: Interval) -> Da
 
     rows = (events.where((F.col("event_type") == "user_action") & interval.predicate()
                          & (meta("test_name") == F.lit(test_name))))
-    day = F.date_format(F.timestamp_millis("timestamp"), "yyyy-MM-dd")
+    day = F.date_format(event_time("timestamp"), "yyyy-MM-dd")
     return rows.groupBy(day.alias("date"), meta("variant_name").alias("variant_name")).agg(
         F.count(F.lit(1)).alias("events"),
         F.count_distinct("user_id").alias("unique_users"),
@@ -268,7 +268,7 @@ def approx_unique_users(locations: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFr
 def verdict_daily(verdicts: DataFrame) -> DataFrame:
     """Per UTC day and verdict reason: fixes judged, suspicious fixes, players
     and the highest risk, to watch the device rule set over time."""
-    day = F.date_format(F.timestamp_millis("timestamp"), "yyyy-MM-dd")
+    day = F.date_format(event_time("timestamp"), "yyyy-MM-dd")
     return verdicts.groupBy(day.alias("date"), "reason").agg(
         F.count(F.lit(1)).alias("fixes"),
         F.count(F.when(F.col("is_suspicious"), 1)).alias("suspicious_fixes"),
@@ -293,7 +293,7 @@ def retention_cohorts(events: DataFrame) -> DataFrame:
     Signed-out players share one id and are left out, as are events without a player or time.
     """
     players = (events.where((F.col("user_id") != "anonymous") & F.col("timestamp").isNotNull())
-               .groupBy("user_id").agg(F.collect_set(F.to_date(F.timestamp_millis("timestamp"))).alias("days")))
+               .groupBy("user_id").agg(F.collect_set(F.to_date(event_time("timestamp"))).alias("days")))
     active = (players.select(F.array_min("days").alias("cohort_date"), F.explode("days").alias("day"))
               .groupBy("cohort_date", F.date_diff("day", "cohort_date").alias("day_number"))
               .agg(F.count(F.lit(1)).alias("active_players")))

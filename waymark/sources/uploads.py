@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waymark.schemas import ENVELOPE_COLUMNS, EVENT_ENVELOPE
+from waymark.sources.stream_records import allow_repeated_keys, last_of_each_key
 
 TEXT_MAP = "map<string,string>"
 
@@ -33,15 +34,16 @@ def unpack_uploads(uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
     the row's ``batch_id``; any other object is one urgent event (position 0,
     null batch_id). Metadata values become text: strings unchanged, numbers
     and booleans as JSON text, objects and arrays as compact JSON in input
-    key order. Bodies that are not JSON objects go to ``quarantine`` with
-    the reason."""
+    key order. Of a key that an object repeats, the last value counts. Bodies
+    that are not JSON objects go to ``quarantine`` with the reason."""
+    allow_repeated_keys(uploads.sparkSession)
     # Parse each body once; the partition-id column keeps later filters from
     # being pushed below this projection and parsing the body again.
     body = F.col("body")
     top = uploads.select("batch_id", "received_at", "body", F.when(_one_value(body), _as_object(body)).alias("_top"),
                          F.expr("try_variant_get(try_parse_json(body), '$.events', 'variant')").alias("_events"),
                          F.spark_partition_id().alias("_pid"))
-    events_text = F.try_element_at("_top", F.lit("events"))
+    events_text = F.try_element_at(last_of_each_key(F.col("_top")), F.lit("events"))
     is_batch = F.coalesce(F.expr("schema_of_variant(_events)").startswith("ARRAY"), F.lit(False))
     # the text of an element doesn't tell an object from a string that holds one
     kinds = F.expr("transform(try_variant_get(_events, '$', 'array<variant>'), e -> schema_of_variant(e))")
@@ -61,7 +63,8 @@ def unpack_uploads(uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
              .where(F.col("_obj").isNotNull()))
     events = elems.select("batch_id", F.col("position").cast("int").alias("position"), "received_at",
                           F.from_json("_elem", EVENT_ENVELOPE).alias("_e")).select(
-        "batch_id", "position", "received_at", *[F.col(f"_e.{c}").alias(c) for c in ENVELOPE_COLUMNS])
+        "batch_id", "position", "received_at", *[F.col(f"_e.{c}").alias(c) if c != "metadata" else last_of_each_key(F.col("_e.metadata")).alias(c)
+                                                  for c in ENVELOPE_COLUMNS])
 
     parsed = F.when(_one_value(body), F.expr("try_parse_json(body)"))
     quarantine = (top.where(F.col("_top").isNull())
