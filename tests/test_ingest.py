@@ -108,9 +108,9 @@ def test_reports_add_up(spark, sf001):
 
 def test_no_single_value_stops_a_job(spark):
     # made up: nanoseconds, infinite and impossible positions, repeated keys
-    records = [_fix(timestamp=9_300_000_000_000_000), _fix(timestamp=2**63 - 1), _fix(location={"latitude": 1e12, "longitude": 2.0, "accuracy": 5.0})]
-    rows = [r.replace("1000000000000.0", "1e999") if isinstance(r, str) else r for r in records]
-    rows = [(k, "s", "u", None, r if isinstance(r, str) else r[-1]) for k, r in enumerate(rows)]
+    texts = [_fix(timestamp=9_300_000_000_000_000), _fix(timestamp=2**63 - 1),
+             _fix(location={"latitude": 1e12, "longitude": 2.0, "accuracy": 5.0}).replace("1000000000000.0", "1e999")]
+    rows = [(k, "s", "u", None, text) for k, text in enumerate(texts)]
     rows.append((9, "s", "u", None, rows[0][4].replace("9300000000000000", "5").replace('"user_id"', '"user_id": "x", "user_id"')))
     got = {r["seq_no"]: r for r in SR.classify_records(spark.createDataFrame(rows, RECORD)).collect()}
     assert [got[k]["reason"] for k in (0, 1, 2)] == ["missing_or_invalid_timestamp"] * 2 + ["missing_or_invalid_latitude"]

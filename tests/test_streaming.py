@@ -147,7 +147,7 @@ def test_late_fix_in_arrival_order():
     fixes = [fix(i, 1_000 + i * 100, 0.001 * i) for i in range(25)]
     one = [judge_fix(a, f, SERVER) for f in fixes]
     two = [judge_fix(b, f, SERVER) for f in fixes[:10]]
-    b = PlayerState.from_row(b.to_row())
+    b = PlayerState(list(b.ts), list(b.lat), list(b.lon), b.n_seen, dict(b.buckets))
     two += [judge_fix(b, f, SERVER) for f in fixes[10:]]
     assert one == two
     assert "rapid_location_updates" in [x["alert_type"] for x in one[21]]

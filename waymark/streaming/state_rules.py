@@ -1,9 +1,11 @@
 """The server fraud rules as an in-order fold over one player's fixes.
 
 Streams are judged in arrival order, which window frames cannot express on
-an unbounded input, so the rules are re-stated here over a small per-player
-state: the last ``pattern_window`` fixes, counts of recent 10-second
-buckets and, for the alert pipeline, one cooldown expiry per alert type.
+an unbounded input, so the rules are re-stated here over a per-player
+state: the last ``pattern_window`` fixes, fixes counted in 10-second buckets
+and, for the alert pipeline, one cooldown expiry per alert type. Counts and
+expiries are map state, of which a batch reads and writes only the entries that
+its fixes need, however long a player's past is.
 Thresholds come from the same ``ServerRules`` and ``Cooldown`` objects as
 the batch rules.
 """
@@ -11,8 +13,12 @@ the batch rules.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+import pandas as pd
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+
 from waymark.functions.geo import EARTH_RADIUS_KM
 from waymark.operators.alerts import COOLDOWN, Cooldown
 from waymark.operators.server_rules import DETAIL_SCHEMA, SERVER, ServerRules
@@ -20,10 +26,6 @@ from waymark.operators.server_rules import DETAIL_SCHEMA, SERVER, ServerRules
 BUCKET_MS = 10_000
 DETAIL_NAMES = [f.split(" ")[0] for f in DETAIL_SCHEMA.split(", ")]
 
-STATE_SCHEMA = ("hist_ts array<bigint>, hist_lat array<double>, hist_lon array<double>, n_seen bigint, "
-                "bucket_keys array<bigint>, bucket_counts array<bigint>, max_bucket bigint, "
-                "cd_types array<string>, cd_expiry array<bigint>")
-
 ALERT_SCHEMA = ("seq_no bigint, user_id string, timestamp bigint, alert_type string, risk_score double, "
                 "latitude double, longitude double, " + DETAIL_SCHEMA)
 
@@ -44,22 +46,8 @@ class PlayerState:
     lon: list = field(default_factory=list)
     n_seen: int = 0
     buckets: dict = field(default_factory=dict)
-    max_bucket: int | None = None
     cooldowns: dict = field(default_factory=dict)
 
-    @staticmethod
-    def from_row(row) -> "PlayerState":
-        (ts, lat, lon, n_seen, bk, bc, max_b, cdt, cde) = row
-        return PlayerState([int(x) for x in ts], [float(x) for x in lat], [float(x) for x in lon], int(n_seen),
-                           {int(k): int(c) for k, c in zip(bk, bc)}, None if max_b is None else int(max_b),
-                           {str(t): int(e) for t, e in zip(cdt, cde)})
-
-    def to_row(self) -> tuple:
-        keys = sorted(self.buckets)
-        types = sorted(self.cooldowns)
-        return (self.ts, self.lat, self.lon, self.n_seen, keys, [self.buckets[k] for k in keys],
-                self.max_bucket, types, [self.cooldowns[t] for t in types])
-
 
 def _alert(fix: dict, name: str, risk: float, positioned: bool = True, **details) -> dict:
     row = {"seq_no": fix["seq_no"], "user_id": fix["user_id"], "timestamp": fix["timestamp"],
@@ -118,7 +106,6 @@ def judge_fix(st: PlayerState, fix: dict, rules: ServerRules) -> list[dict]:
         st.ts, st.lat, st.lon = st.ts[-keep:], st.lat[-keep:], st.lon[-keep:]
     st.n_seen += 1
     st.buckets[b] = st.buckets.get(b, 0) + 1
-    st.max_bucket = b if st.max_bucket is None else max(st.max_bucket, b)
     return out
 
 
@@ -135,21 +122,63 @@ def apply_cooldown(st: PlayerState, alerts: list[dict], policy: Cooldown) -> lis
     return kept
 
 
-def make_state_function(rules: ServerRules = SERVER, policy: Cooldown = COOLDOWN, cooldown: bool = False):
-    """The ``applyInPandasWithState`` function: sorts a player's rows of the
-    micro-batch by arrival number and folds them through the rules."""
-    import pandas as pd
+class PlayerRules(StatefulProcessor):
+    """Folds each player's fixes of a micro-batch, in order of arrival, through the rules."""
 
     columns = [f.split(" ")[0] for f in ALERT_SCHEMA.split(", ")]
 
-    def fn(key, pdfs, state):
-        pdf = pd.concat(list(pdfs), ignore_index=True).sort_values("seq_no", kind="stable")
-        st = PlayerState.from_row(state.get) if state.exists else PlayerState()
+    def __init__(self, cooldown: bool, rules: ServerRules = SERVER, policy: Cooldown = COOLDOWN):
+        self.cooldown, self.rules, self.policy = cooldown, rules, policy
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.recent = handle.getValueState("recent", "ts array<bigint>, lat array<double>, lon array<double>, n_seen bigint")
+        self.buckets = handle.getMapState("buckets", "bucket bigint", "fixes bigint")
+        self.expiries = handle.getMapState("expiries", "alert_type string", "expiry bigint")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        fixes = pd.concat(list(rows), ignore_index=True).sort_values("seq_no", kind="stable")
+        own = set((fixes["timestamp"] // BUCKET_MS).tolist())
+        st = PlayerState()
+        if self.recent.exists():
+            ts, lat, lon, n_seen = self.recent.get()
+            near = {b - k for b in own for k in range(6)}
+            st = PlayerState(list(ts), list(lat), list(lon), n_seen, _entries(self.buckets, near),
+                             {t[0]: e[0] for t, e in self.expiries.iterator()})
         out = []
-        for fix in pdf.to_dict("records"):
-            alerts = judge_fix(st, fix, rules)
-            out.extend(apply_cooldown(st, alerts, policy) if cooldown else alerts)
-        state.update(st.to_row())
-        yield pd.DataFrame(out, columns=columns)
-
-    return fn
+        for fix in fixes.to_dict("records"):
+            alerts = judge_fix(st, fix, self.rules)
+            out.extend(apply_cooldown(st, alerts, self.policy) if self.cooldown else alerts)
+        self.recent.update((st.ts, st.lat, st.lon, st.n_seen))
+        for bucket in own:
+            self.buckets.updateValue((bucket,), (st.buckets[bucket],))
+        for alert_type in {a["alert_type"] for a in out} if self.cooldown else ():
+            self.expiries.updateValue((alert_type,), (st.cooldowns[alert_type],))
+        yield pd.DataFrame(out, columns=self.columns)
+
+    def close(self) -> None:
+        pass
+
+
+def _entries(state, keys: set) -> dict:
+    """The values that a map state has for ``keys``."""
+    return {k: state.getValue((k,))[0] for k in keys if state.containsKey((k,))}
+
+
+class FirstVisits(StatefulProcessor):
+    """Passes on each player's first-arriving fix in every tile."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.seen = handle.getMapState("seen", "tile_x int, tile_y int, tile_z int", "seq_no bigint")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        tile = ["tile_x", "tile_y", "tile_z"]
+        first = pd.concat([r.sort_values("seq_no").drop_duplicates(tile) for r in rows]).sort_values("seq_no").drop_duplicates(tile)
+        new = []
+        for *at, seq_no in first[[*tile, "seq_no"]].itertuples(index=False, name=None):
+            new.append(not self.seen.containsKey(tuple(at)))
+            if new[-1]:
+                self.seen.updateValue(tuple(at), (seq_no,))
+        yield first[new]
+
+    def close(self) -> None:
+        pass
