@@ -10,7 +10,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from waymark.functions.timeparts import day_bounds_ms, utc_date_text
+from waymark.functions.timeparts import day_bounds_ms, event_time, utc_date_text
 from waymark.operators import curated as C
 from waymark.operators import sessions as S
 from waymark.operators.events import deduplicate_events as deduplicate
@@ -89,7 +89,7 @@ def deduplicate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _out_of_day_reason(day: str):
     event_date = utc_date_text("timestamp")
-    return (F.when(F.col("timestamp").isNull(), F.lit("no_timestamp"))
+    return (F.when(event_date.isNull(), F.lit("no_timestamp"))
             .when(event_date < F.lit(day), F.lit("before_day"))
             .when(event_date > F.lit(day), F.lit("after_day")))
 
@@ -213,11 +213,11 @@ def run_history_rebuild(spark: SparkSession, tables_dir: str, out_dir: str,
     set aside. ``files`` has the most files per extract and day."""
     seen = Observation("history_read")
     (deduplicate(_events(spark, tables_dir))
-     .observe(seen, F.sum("deliveries").alias("rows"), F.count(F.lit(1)).alias("events"), F.count("timestamp").alias("dated"))
+     .observe(seen, F.sum("deliveries").alias("rows"), F.count(F.lit(1)).alias("events"), F.count(event_time("timestamp")).alias("dated"))
      .write.mode("overwrite").parquet(f"{out_dir}/events"))
     events = spark.read.parquet(f"{out_dir}/events")
-    events.where(F.col("timestamp").isNull()).write.mode("overwrite").parquet(f"{out_dir}/set_aside")
-    dated = events.where(F.col("timestamp").isNotNull())
+    events.where(event_time("timestamp").isNull()).write.mode("overwrite").parquet(f"{out_dir}/set_aside")
+    dated = events.where(event_time("timestamp").isNotNull())
 
     def written(rows: DataFrame, name: str, partitions: list[str]) -> DataFrame:
         sinks.write_partitioned(rows, f"{out_dir}/{name}", partitions, replace_all=True)
