@@ -1,13 +1,15 @@
 """Experiment assignment against SQL statements of the same results, the hash vectors, targeting
 semantics and the stickiness of the assignment job."""
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from waymark.functions.hashing import concat_hash_col, signed_abs, string_hash_unsigned, string_hash_unsigned_col
+from waymark.functions.hashing import (concat_hash_col, hash_scale_col, signed_abs, string_hash_unsigned,
+                                       string_hash_unsigned_col)
 from waymark.operators import experiments as XO
 from waymark.plans import experiments as X
 
@@ -42,41 +44,80 @@ def test_hash_vectors(spark):
         assert signed_abs(string_hash_unsigned(s)) == expected
     df = spark.createDataFrame([(s[: s.rindex("_")], s[s.rindex("_"):], e) for s, e in VECTORS if "_" in s],
                                "prefix string, suffix string, expected long")
-    for r in df.collect():
-        got = df.where(F.col("prefix") == r["prefix"]).select(
-            concat_hash_col(string_hash_unsigned_col(F.col("prefix")), r["suffix"]).alias("h")).first()["h"]
-        assert got == r["expected"]
+    head, tail = string_hash_unsigned_col(F.col("prefix")), string_hash_unsigned_col(F.col("suffix"))
+    for r in df.select(concat_hash_col(head, tail, hash_scale_col(F.col("suffix"))).alias("h"), "expected").collect():
+        assert r["h"] == r["expected"]
     whole = spark.createDataFrame([("polygenelubricants",)], "s string").select(
         string_hash_unsigned_col(F.col("s")).alias("h")).first()["h"]
     assert signed_abs(whole) == 2147483648
 
 
-def test_targeting_semantics(spark):
-    def rules(*r):
-        return XO.TestConfig("t", "id", 1.0, "active", 0, 1, (), tuple(XO.Rule(*x) for x in r))
+CONFIGS = ("test_name string, test_id string, status string, fetched_at timestamp, start_date string, end_date string, "
+           "traffic_allocation double, variants array<struct<variant_id string, variant_name string, traffic_weight double, "
+           "config map<string, string>>>, targeting_rules array<struct<attribute string, operator string, "
+           "value struct<str string, num double, bool boolean>>>")
+
+
+def configs(spark, tests):
+    """Made-up experiments for the tests, from ``{name: (variants, rules)}``."""
+    at = dt.datetime(2026, 3, 1)
+    return XO.current_tests(spark.createDataFrame(
+        [(name, "id", "active", at, "2026-03-01", "2026-04-01", 1.0, variants, rules) for name, (variants, rules) in tests.items()],
+        CONFIGS))
+
 
+def test_targeting_semantics(spark):
     # made-up players for the test
-    attrs = spark.createDataFrame([("u1", 5, "ios", None), ("u2", 20, None, "Pixel 8")],
-                                  "user_id string, level int, platform string, device_model string")
+    attrs = spark.createDataFrame([("u1", "d1", 5, "ios", None), ("u2", "d2", 20, None, "Pixel 8")],
+                                  "user_id string, device_id string, level int, platform string, device_model string")
     cases = {
-        "eq_str": (rules(("platform", "equals", "ios", None, None)), [True, False]),
-        "neq_missing": (rules(("platform", "not_equals", "ios", None, None)), [False, True]),
-        "eq_num_vs_str": (rules(("level", "equals", "5", None, None)), [False, False]),
-        "gt": (rules(("level", "greater_than", None, 10.0, None)), [False, True]),
-        "contains": (rules(("device_model", "contains", "Pix", None, None)), [False, True]),
-        "unknown_op": (rules(("level", "starts_with", "1", None, None)), [False, False]),
-        "no_rules": (rules(), [True, True]),
+        "eq_str": ([("platform", "equals", ("ios", None, None))], [True, False]),
+        "neq_missing": ([("platform", "not_equals", ("ios", None, None))], [False, True]),
+        "eq_num": ([("level", "equals", (None, 5.0, None))], [True, False]),
+        "eq_num_vs_str": ([("level", "equals", ("5", None, None))], [False, False]),
+        "eq_str_vs_num": ([("platform", "equals", (None, 5.0, None))], [False, False]),
+        "eq_bool": ([("platform", "equals", (None, None, True))], [False, False]),
+        "neq_bool": ([("platform", "not_equals", (None, None, True))], [True, True]),
+        "gt": ([("level", "greater_than", (None, 10.0, None))], [False, True]),
+        "lt": ([("level", "less_than", (None, 20.0, None))], [True, False]),
+        "gt_text": ([("platform", "greater_than", (None, 1.0, None))], [False, False]),
+        "contains": ([("device_model", "contains", ("Pix", None, None))], [False, True]),
+        "contains_number": ([("level", "contains", ("5", None, None))], [False, False]),
+        "unknown_op": ([("level", "starts_with", ("1", None, None))], [False, False]),
+        "no_attribute": ([(None, "equals", ("1", None, None)), ("height", "not_equals", ("1", None, None))], [False, False]),
+        "no_value": ([("platform", "equals", None)], [False, False]),
+        "both": ([("level", "less_than", (None, 50.0, None)), ("platform", "equals", ("ios", None, None))], [True, False]),
+        "no_rules": ([], [True, True]),
+        "null_rules": (None, [True, True]),
     }
-    for name, (test, expected) in cases.items():
-        got = [r["m"] for r in attrs.orderBy("user_id").select(XO.targeting_expr(test).alias("m")).collect()]
-        assert got == expected, name
-
-
-def test_variant_walk_leaves_a_gap():
-    t = XO.TestConfig("t", "id", 1.0, "active", 0, 1,
-                      (XO.Variant("a", "A", 0.5, {}), XO.Variant("b", "B", 0.4, {})), ())
-    running = [v.traffic_weight * 1000 for v in t.variants]
-    assert running == [500.0, 400.0]
+    tests = configs(spark, {name: ([], rules) for name, (rules, _) in cases.items()})
+    got = {(r["test_name"], r["user_id"]): r["matched"] for r in XO.match_targeting(attrs, tests).collect()}
+    assert got == {(name, user): m for name, (_, both) in cases.items() for user, m in zip(("u1", "u2"), both)}
+
+
+def test_variants_are_walked_in_order_and_may_leave_a_gap(spark):
+    weights = {"gap": [0.5, 0.4], "whole": [0.1, 0.2, 0.7], "unweighted": [None, 1.0], "none": []}
+    tests = configs(spark, {name: ([(str(k), f"v{k}", w, None) for k, w in enumerate(ws)], None) for name, ws in weights.items()})
+    users = spark.range(3000).select(F.concat(F.lit("u"), "id").alias("user_id"))
+    rows = XO.assign_variants(XO.hash_users(users, tests)).collect()
+    assert len(rows) == 12_000
+    for r in rows:
+        assert r["hash"] == signed_abs(string_hash_unsigned(f"{r['user_id']}_{r['test_name']}"))
+        upto, expected = 0.0, None
+        for k, weight in enumerate(weights[r["test_name"]]):
+            upto += (weight or 0.0) * 1000
+            if upto > r["hash"] % 1000:
+                expected = str(k)
+                break
+        assert (r["bucket"], r["variant_id"]) == (r["hash"] % 1000, expected)
+
+
+def test_any_number_of_experiments(spark):
+    tests = configs(spark, {f"t{k}": ([("a", "A", 1.0, {"k": "v"})], None) for k in range(12_000)})
+    users = spark.createDataFrame([("u1", "d1", 1, None), ("u2", None, None, None)],
+                                  "user_id string, device_id string, level int, last_seen timestamp")
+    found = XO.new_assignments(users, tests, 1_773_000_000_000)
+    assert found.count() == found.select("user_id", "test_name").distinct().count() == 24_000
 
 
 def test_sticky_assignments_rerun_creates_nothing(spark, sf001, scratch):
@@ -103,7 +144,6 @@ def test_judged_attributes_matches_window_top_one(spark):
 
     schema = ("user_id string, level int, registration_date string, platform string, app_version string, "
               "device_id string, device_model string, last_seen timestamp")
-    import datetime as dt
     t1, t2 = dt.datetime(2026, 3, 1), dt.datetime(2026, 3, 2)
     # made-up profiles and devices: null last_seen, ties on last_seen, null devices
     rows = [("a", 1, None, "ios", "1", "d1", "m", t1), ("a", 1, None, "ios", "1", "d2", "m", t1),

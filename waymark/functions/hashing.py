@@ -43,18 +43,17 @@ def string_hash_unsigned_col(c: Column) -> Column:
     return F.when(F.length(hexed) == 0, F.lit(0).cast("bigint")).otherwise(folded)
 
 
-def _mul_mod32(a: Column, b: int) -> Column:
-    """(a * b) mod 2^32 for a < 2^32 and a constant b < 2^32, without
-    overflowing 64-bit arithmetic."""
-    lo, hi = b & 0xFFFF, b >> 16
-    return ((a * lo) % MOD32 + ((a * hi) % (1 << 16)) * (1 << 16)) % MOD32
-
-
-def concat_hash_col(prefix_hash: Column, suffix: str) -> Column:
-    """Hash of ``prefix + suffix`` from the prefix's unsigned hash, as
-    ``abs(signed32)`` in bigint: h(a + b) = h(a) * 31^len(b) + h(b) mod 2^32."""
-    units = utf16_units(suffix)
-    scale = pow(31, len(units), MOD32)
-    tail = string_hash_unsigned(suffix)
-    h = (_mul_mod32(prefix_hash, scale) + tail) % MOD32
-    return F.when(h >= (1 << 31), F.lit(MOD32) - h).otherwise(h).cast("bigint")
+def hash_scale_col(c: Column) -> Column:
+    """31 to the power of a string's length in UTF-16 code units, modulo 2^32."""
+    units = F.array_repeat(F.lit(31), (F.length(F.encode(c, "UTF-16BE")) / 2).cast("int"))
+    return F.aggregate(units, F.lit(1).cast("bigint"), lambda acc, base: acc * base % MOD32)
+
+
+def concat_hash_col(head: Column, tail: Column, tail_scale: Column) -> Column:
+    """Hash of two strings in a row from their unsigned hashes and the second one's
+    :func:`hash_scale_col`, as ``abs(signed32)`` in bigint: h(a + b) = h(a) * 31^len(b) + h(b)
+    mod 2^32. The factor is split in halves, so that no product overflows 64 bits."""
+    low, high = tail_scale % (1 << 16), F.shiftright(tail_scale, 16)
+    product = (head * low) % MOD32 + ((head * high) % (1 << 16)) * (1 << 16)
+    h = (product + tail) % MOD32
+    return F.when(h >= (1 << 31), F.lit(MOD32) - h).otherwise(h)

@@ -1,65 +1,27 @@
 """Experiments: targeting, traffic allocation, variant assignment, sticky
 assignments, variant lookups and conversion attribution.
 
-Experiment configurations form a small table (one row per test). It is read
-once, checked against ``MAX_TESTS`` and compiled into Column expressions, so
-evaluating every test for every player is a projection over the player
-table, with no join and no shuffle. Larger configuration tables are refused
-rather than broadcast without a bound.
+Configurations stay a table with one row per test, which holds its rules and the
+upper end of each variant's bucket range. Players meet tests in a join, so there may
+be any number of them; Spark sends the tests to the players where they are few.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import math
-from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from waymark.functions.hashing import concat_hash_col, string_hash_unsigned_col
+from waymark.functions.hashing import concat_hash_col, hash_scale_col, string_hash_unsigned_col
 
-MAX_TESTS = 10_000
-
-STRING_ATTRIBUTES = ["user_id", "registration_date", "platform", "app_version", "device_id", "device_model"]
+TEXT_ATTRIBUTES = ["user_id", "registration_date", "platform", "app_version", "device_id", "device_model"]
 NUMBER_ATTRIBUTES = ["level"]
 
 
-@dataclass(frozen=True)
-class Variant:
-    variant_id: str | None
-    variant_name: str | None
-    traffic_weight: float | None
-    config: dict | None
-
-
-@dataclass(frozen=True)
-class Rule:
-    attribute: str | None
-    operator: str | None
-    str_value: str | None
-    num_value: float | None
-    bool_value: bool | None
-
-
-@dataclass(frozen=True)
-class TestConfig:
-    test_name: str
-    test_id: str
-    traffic_allocation: float
-    status: str | None
-    start_ms: int | None
-    end_ms: int | None
-    variants: tuple
-    rules: tuple
-
-    def active_at(self, at_ms: int) -> bool:
-        return (self.status == "active" and self.start_ms is not None and self.end_ms is not None
-                and self.start_ms <= at_ms <= self.end_ms)
-
-
 def user_attributes(profiles: DataFrame, devices: DataFrame) -> DataFrame:
     """Profile fields merged with device fields; either side may be missing.
     Devices never signed in (null user) are left out.
@@ -93,32 +55,23 @@ def current_configs(experiments: DataFrame) -> DataFrame:
     return experiments.groupBy("test_name").agg(latest.alias("c")).select("c.*")
 
 
-def _instant_ms(col: str) -> Column:
-    return F.unix_millis(F.col(col).try_cast("timestamp"))
-
-
-def load_configs(experiments: DataFrame) -> list[TestConfig]:
-    """Current configurations as driver-side objects (at most ``MAX_TESTS``)."""
-    cur = current_configs(experiments).select(
-        "test_name", "test_id", "traffic_allocation", "status",
-        _instant_ms("start_date").alias("start_ms"), _instant_ms("end_date").alias("end_ms"),
-        "variants", "targeting_rules")
-    rows = cur.limit(MAX_TESTS + 1).collect()
-    if len(rows) > MAX_TESTS:
-        raise ValueError(f"more than {MAX_TESTS} experiments; configuration table is not small")
-    out = []
-    for r in rows:
-        variants = tuple(Variant(v["variant_id"], v["variant_name"], v["traffic_weight"],
-                                 dict(v["config"]) if v["config"] is not None else None)
-                         for v in (r["variants"] or []))
-        rules = tuple(Rule(x["attribute"], x["operator"],
-                           x["value"]["str"] if x["value"] else None,
-                           x["value"]["num"] if x["value"] else None,
-                           x["value"]["bool"] if x["value"] else None)
-                      for x in (r["targeting_rules"] or []))
-        out.append(TestConfig(r["test_name"], r["test_id"], r["traffic_allocation"], r["status"],
-                              r["start_ms"], r["end_ms"], variants, rules))
-    return sorted(out, key=lambda t: t.test_name)
+def current_tests(experiments: DataFrame) -> DataFrame:
+    """The current configurations, ready to be matched with players.
+
+    ``ranges`` holds the variants in their order, each with ``upto``, the running sum
+    of weights times 1000 in double arithmetic."""
+    instant = lambda name: F.unix_millis(F.col(name).try_cast("timestamp"))
+    running = lambda place: F.aggregate(F.slice("variants", 1, place + 1), F.lit(0.0), lambda total, v: total + F.coalesce(
+        v["traffic_weight"], F.lit(0.0)) * 1000)
+    ranges = F.transform("variants", lambda v, place: F.struct(
+        v["variant_id"].alias("variant_id"), v["variant_name"].alias("variant_name"),
+        F.coalesce(v["config"], F.create_map().cast("map<string,string>")).alias("config"), running(place).alias("upto")))
+    suffix = F.concat(F.lit("_"), "test_name")
+    return current_configs(experiments).select(
+        "test_name", "status", instant("start_date").alias("start_ms"), instant("end_date").alias("end_ms"),
+        (F.coalesce("traffic_allocation", F.lit(0.0)) * 100).alias("traffic_percent"), "targeting_rules",
+        ranges.alias("ranges"), string_hash_unsigned_col(suffix).alias("suffix_hash"),
+        hash_scale_col(suffix).alias("suffix_scale"))
 
 
 def active_experiments(experiments: DataFrame, at: str) -> DataFrame:
@@ -135,119 +88,68 @@ def active_experiments(experiments: DataFrame, at: str) -> DataFrame:
                        .alias("weight_sum")))
 
 
-# Targeting rules compiled to Column expressions over user attributes.
-
-def _equals(rule: Rule) -> Column:
-    attr = rule.attribute
-    if rule.str_value is not None:
-        if attr in STRING_ATTRIBUTES:
-            return F.coalesce(F.col(attr) == F.lit(rule.str_value), F.lit(False))
-        return F.lit(False)
-    if rule.num_value is not None:
-        if attr in NUMBER_ATTRIBUTES:
-            return F.coalesce(F.col(attr).cast("double") == F.lit(float(rule.num_value)), F.lit(False))
-        return F.lit(False)
-    return F.lit(False)     # no boolean attribute exists
-
-
-def rule_expr(rule: Rule) -> Column:
-    op = rule.operator
-    if op == "equals":
-        return _equals(rule)
-    if op == "not_equals":
-        return ~_equals(rule)
-    if op == "contains":
-        if rule.attribute in STRING_ATTRIBUTES and rule.str_value is not None:
-            return F.coalesce(F.col(rule.attribute).contains(F.lit(rule.str_value)), F.lit(False))
-        return F.lit(False)
-    if op in ("greater_than", "less_than"):
-        if rule.attribute in NUMBER_ATTRIBUTES and rule.num_value is not None:
-            a = F.col(rule.attribute).cast("double")
-            cmp = a > F.lit(float(rule.num_value)) if op == "greater_than" else a < F.lit(float(rule.num_value))
-            return F.coalesce(cmp, F.lit(False))
-        return F.lit(False)
-    return F.lit(False)
-
-
-def targeting_expr(test: TestConfig) -> Column:
-    expr = F.lit(True)
-    for rule in test.rules:
-        expr = expr & rule_expr(rule)
-    return expr
-
-
-def _per_test(rows: DataFrame, tests: list[TestConfig], fields) -> DataFrame:
-    """One output row per input row and test: ``fields(test)`` gives the
-    test's columns as a list of aliased Columns."""
-    if not tests:
-        sample = fields(TestConfig("", "", 0.0, None, None, None, (), ()))
-        return rows.select("*", *[c for c in sample]).limit(0)
-    per = F.array(*[F.struct(*fields(t)) for t in tests])
-    return rows.select("*", F.inline(per))
-
-
-def match_targeting(attributes: DataFrame, tests: list[TestConfig]) -> DataFrame:
-    out = _per_test(attributes, tests, lambda t: [F.lit(t.test_name).alias("test_name"),
-                                                  targeting_expr(t).alias("matched")])
-    return out.select("user_id", "device_id", "test_name", "matched")
-
-
-def hash_users(users: DataFrame, tests: list[TestConfig]) -> DataFrame:
+def with_tests(players: DataFrame, tests: DataFrame) -> DataFrame:
+    """Every player row with every test.
+
+    Rows are dealt into shares and each share gets a copy of the tests. If these are too
+    many to be broadcast, players are shuffled evenly, whatever their ids are."""
+    shares = int(players.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    plain = [name for name, kind in players.dtypes if not kind.startswith("map")]
+    dealt = players.withColumn("_share", F.pmod(F.xxhash64(*plain), F.lit(shares)))
+    copies = tests.withColumn("_share", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(shares - 1).cast("bigint"))))
+    return dealt.join(copies, "_share").drop("_share")
+
+
+def matched(texts: Column, numbers: Column) -> Column:
+    """Whether a player, given as maps of attributes, meets all ``targeting_rules`` of a test.
+
+    A rule compares only values of its own type. Missing attributes fail every operator
+    but ``not_equals``, and unknown operators fail."""
+    def holds(rule: Column) -> Column:
+        text, number = F.try_element_at(texts, rule["attribute"]), F.try_element_at(numbers, rule["attribute"])
+        value, operator = rule["value"], rule["operator"]
+        equal = F.coalesce(F.when(value["str"].isNotNull(), text == value["str"]).otherwise(number == value["num"]), F.lit(False))
+        return (F.when(operator == "equals", equal).when(operator == "not_equals", ~equal)
+                .when(operator == "contains", F.coalesce(text.contains(value["str"]), F.lit(False)))
+                .when(operator == "greater_than", F.coalesce(number > value["num"], F.lit(False)))
+                .when(operator == "less_than", F.coalesce(number < value["num"], F.lit(False))).otherwise(False))
+
+    return F.coalesce(F.forall("targeting_rules", holds), F.lit(True))
+
+
+def _attribute_maps(attributes: DataFrame) -> dict[str, Column]:
+    """Attributes by name; the join that follows keeps them from being rebuilt for every rule."""
+    pairs = lambda names, kind: F.create_map(*[c for n in names if n in attributes.columns for c in (F.lit(n), F.col(n).cast(kind))])
+    return {"_texts": pairs(TEXT_ATTRIBUTES, "string"), "_numbers": pairs(NUMBER_ATTRIBUTES, "double")}
+
+
+def match_targeting(attributes: DataFrame, tests: DataFrame) -> DataFrame:
+    players = attributes.select("user_id", "device_id", *[c.alias(n) for n, c in _attribute_maps(attributes).items()])
+    return _matched_pairs(players, tests.select("test_name", "targeting_rules")).select("user_id", "device_id", "test_name", "matched")
+
+
+def _matched_pairs(players: DataFrame, tests: DataFrame) -> DataFrame:
+    return with_tests(players, tests).withColumn("matched", matched(F.col("_texts"), F.col("_numbers")))
+
+
+def hash_users(users: DataFrame, tests: DataFrame) -> DataFrame:
     """Per user and test: ``hash`` of '<user>_<test>' and ``in_traffic``."""
-    base = users.withColumn("_uh", string_hash_unsigned_col(F.coalesce(F.col("user_id"), F.lit("anonymous"))))
-
-    def fields(t: TestConfig):
-        h = concat_hash_col(F.col("_uh"), "_" + t.test_name)
-        alloc = float(t.traffic_allocation) if t.traffic_allocation is not None else 0.0
-        return [F.lit(t.test_name).alias("test_name"), h.alias("hash"),
-                ((h % 100).cast("double") < F.lit(alloc * 100)).alias("in_traffic")]
-
-    return _per_test(base, tests, fields).drop("_uh")
-
-
-def variant_expr(test: TestConfig, bucket: Column, attr: str) -> Column:
-    """The first variant whose running weight sum (x1000, in double
-    arithmetic) exceeds the bucket; null when the weights fall short."""
-    expr = None
-    running = 0.0
-    for v in test.variants:
-        running += (v.traffic_weight or 0.0) * 1000
-        val = F.lit(getattr(v, attr)).cast("string")
-        cond = F.lit(running) > bucket.cast("double")
-        expr = F.when(cond, val) if expr is None else expr.when(cond, val)
-    return expr if expr is not None else F.lit(None).cast("string")
-
-
-def variant_config_expr(test: TestConfig, bucket: Column) -> Column:
-    expr = None
-    running = 0.0
-    for v in test.variants:
-        running += (v.traffic_weight or 0.0) * 1000
-        cfg = v.config or {}
-        val = (F.create_map(*[F.lit(x).cast("string") for kv in cfg.items() for x in kv]) if cfg
-               else F.create_map().cast("map<string,string>"))
-        cond = F.lit(running) > bucket.cast("double")
-        expr = F.when(cond, val) if expr is None else expr.when(cond, val)
-    return expr if expr is not None else F.lit(None).cast("map<string,string>")
-
-
-def assign_variants(hashed: DataFrame, tests: list[TestConfig]) -> DataFrame:
-    """Adds bucket, variant_id, variant_name and the variant's config."""
-    by_name = {t.test_name: t for t in tests}
-    bucket = (F.col("hash") % 1000).cast("int")
-    vid = vname = cfg = None
-    for name, t in by_name.items():
-        cond = F.col("test_name") == name
-        a, b, c = variant_expr(t, bucket, "variant_id"), variant_expr(t, bucket, "variant_name"), \
-            variant_config_expr(t, bucket)
-        vid = F.when(cond, a) if vid is None else vid.when(cond, a)
-        vname = F.when(cond, b) if vname is None else vname.when(cond, b)
-        cfg = F.when(cond, c) if cfg is None else cfg.when(cond, c)
-    none = F.lit(None).cast("string")
-    return hashed.select("*", bucket.alias("bucket"),
-                         (vid if vid is not None else none).alias("variant_id"),
-                         (vname if vname is not None else none).alias("variant_name"),
-                         (cfg if cfg is not None else F.lit(None).cast("map<string,string>")).alias("config"))
+    hashed = users.withColumn("_hash", string_hash_unsigned_col(F.coalesce("user_id", F.lit("anonymous"))))
+    return _in_traffic(with_tests(hashed, tests.drop("targeting_rules"))).drop("_hash")
+
+
+def _in_traffic(pairs: DataFrame) -> DataFrame:
+    hashed = pairs.withColumn("hash", concat_hash_col(F.col("_hash"), F.col("suffix_hash"), F.col("suffix_scale")))
+    return hashed.withColumn("in_traffic", (F.col("hash") % 100).cast("double") < F.col("traffic_percent"))
+
+
+def assign_variants(hashed: DataFrame) -> DataFrame:
+    """Adds ``bucket`` and the id, name and config of the first variant whose range goes
+    beyond it; these are null when the weights fall short."""
+    rows = hashed.withColumn("bucket", (F.col("hash") % 1000).cast("int"))
+    beyond = F.filter("ranges", lambda v: v["upto"] > F.col("bucket").cast("double"))
+    return rows.withColumn("_variant", F.get(beyond, F.lit(0))).select(
+        "*", "_variant.variant_id", "_variant.variant_name", "_variant.config").drop("_variant")
 
 
 def traffic_users(profiles: DataFrame, devices: DataFrame) -> DataFrame:
@@ -280,33 +182,16 @@ def judged_attributes(attributes: DataFrame) -> DataFrame:
                                                                        if c != "user_id"]).select(*cols)
 
 
-def new_assignments(attributes: DataFrame, tests: list[TestConfig], at_ms: int) -> DataFrame | None:
-    """Candidate new assignments at ``at_ms`` for every judged user and active
-    test: matched, in traffic and given a variant.
-
-    Each user's string hash prefix is folded once; every test's targeting,
-    hash, traffic check and variant walk are built inside that test's struct
-    of one generator, so each is evaluated once per user and test."""
-    active = [t for t in tests if t.active_at(at_ms)]
-    if not active:
-        return None
-    users = judged_attributes(attributes).withColumn(
-        "_uh", string_hash_unsigned_col(F.col("user_id")))
-
-    def fields(t: TestConfig):
-        h = concat_hash_col(F.col("_uh"), "_" + t.test_name)
-        bucket = h % 1000
-        alloc = float(t.traffic_allocation or 0.0) * 100
-        return [F.lit(t.test_name).alias("test_name"),
-                (targeting_expr(t) & ((h % 100).cast("double") < F.lit(alloc))).alias("_eligible"),
-                variant_expr(t, bucket, "variant_id").alias("variant_id"),
-                variant_expr(t, bucket, "variant_name").alias("variant_name"),
-                variant_config_expr(t, bucket).alias("config")]
-
-    per = _per_test(users, active, fields)
-    return (per.where(F.col("_eligible") & F.col("variant_id").isNotNull())
-               .select("user_id", "test_name", "variant_id", "variant_name",
-                       F.lit(at_ms).cast("bigint").alias("assignment_timestamp"), "config"))
+def new_assignments(attributes: DataFrame, tests: DataFrame, at_ms: int) -> DataFrame:
+    """Candidate new assignments at ``at_ms`` for every judged user and active test:
+    matched, in traffic and given a variant."""
+    active = tests.where((F.col("status") == "active") & F.lit(at_ms).between(F.col("start_ms"), F.col("end_ms")))
+    users = judged_attributes(attributes)
+    users = users.select("user_id", string_hash_unsigned_col(F.col("user_id")).alias("_hash"),
+                         *[c.alias(n) for n, c in _attribute_maps(users).items()])
+    eligible = _in_traffic(_matched_pairs(users, active)).where("in_traffic AND matched")
+    return assign_variants(eligible).where("variant_id IS NOT NULL").select(
+        "user_id", "test_name", "variant_id", "variant_name", F.lit(at_ms).cast("bigint").alias("assignment_timestamp"), "config")
 
 
 def attribute_conversions(calls: DataFrame, stored: DataFrame) -> DataFrame:

@@ -35,24 +35,21 @@ def active_experiments(spark: SparkSession, tables_dir: str, at: str = DEFAULT_A
 
 
 def match_targeting(spark: SparkSession, tables_dir: str) -> DataFrame:
-    tests = X.load_configs(_t(spark, tables_dir, "experiments"))
+    tests = X.current_tests(_t(spark, tables_dir, "experiments"))
     return X.match_targeting(_attributes(spark, tables_dir), tests)
 
 
 def _hashed(spark, d):
-    tests = X.load_configs(_t(spark, d, "experiments"))
     users = X.traffic_users(_t(spark, d, "player_profiles"), _t(spark, d, "player_devices"))
-    return X.hash_users(users, tests), tests
+    return X.hash_users(users, X.current_tests(_t(spark, d, "experiments")))
 
 
 def allocate_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    hashed, _ = _hashed(spark, tables_dir)
-    return hashed.select("user_id", "test_name", "hash", "in_traffic")
+    return _hashed(spark, tables_dir).select("user_id", "test_name", "hash", "in_traffic")
 
 
 def assign_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
-    hashed, tests = _hashed(spark, tables_dir)
-    return X.assign_variants(hashed, tests).select("user_id", "test_name", "bucket", "variant_id", "variant_name")
+    return X.assign_variants(_hashed(spark, tables_dir)).select("user_id", "test_name", "bucket", "variant_id", "variant_name")
 
 
 ASSIGNMENT_COLUMNS = ["user_id", "test_name", "variant_id", "variant_name", "assignment_timestamp", "config"]
@@ -102,11 +99,7 @@ def run_assignment_job(spark: SparkSession, tables_dir: str, store_dir: str, at:
     attrs = _attributes(spark, tables_dir)
     users = attrs.select("user_id").distinct()
     stored = X.stored_assignments(stored_src).join(users, on="user_id", how="left_semi")
-    tests = X.load_configs(_t(spark, tables_dir, "experiments"))
-    fresh = X.new_assignments(attrs, tests, at_ms)
-    if fresh is None:
-        _emit_assignment_events(spark, store_dir)
-        return stored.withColumn("is_new", F.lit(False)).select(*ASSIGNMENT_COLUMNS, "is_new")
+    fresh = X.new_assignments(attrs, X.current_tests(_t(spark, tables_dir, "experiments")), at_ms)
     fresh = fresh.join(stored.select("user_id", "test_name"), on=["user_id", "test_name"], how="left_anti")
     # Each run appends its own partition of the store, read back as this
     # run's new assignments.
