@@ -90,7 +90,7 @@ def test_score_and_reject_follow_verdicts(spark, sf001):
 
 
 def test_assign_variants_brute_force(spark, sf001):
-    tests = {t.test_name: t for t in XO.load_configs(spark.read.parquet(f"{sf001}/experiments.parquet"))}
+    tests = {t.test_name: t for t in XO.current_configs(spark.read.parquet(f"{sf001}/experiments.parquet")).collect()}
     rows = X.assign_variants(spark, sf001).collect()
     assert rows
     for r in rows:
@@ -173,10 +173,10 @@ def _rule_holds(rule, attrs):
     is_num = rule.attribute == "level" and value is not None
 
     def equals():
-        if rule.str_value is not None:
-            return is_str and value == rule.str_value
-        if rule.num_value is not None:
-            return is_num and float(value) == float(rule.num_value)
+        if rule.value.str is not None:
+            return is_str and value == rule.value.str
+        if rule.value.num is not None:
+            return is_num and float(value) == float(rule.value.num)
         return False
 
     if rule.operator == "equals":
@@ -184,17 +184,19 @@ def _rule_holds(rule, attrs):
     if rule.operator == "not_equals":
         return not equals()
     if rule.operator == "contains":
-        return is_str and rule.str_value is not None and rule.str_value in value
+        return is_str and rule.value.str is not None and rule.value.str in value
     if rule.operator == "greater_than":
-        return is_num and rule.num_value is not None and float(value) > rule.num_value
+        return is_num and rule.value.num is not None and float(value) > rule.value.num
     if rule.operator == "less_than":
-        return is_num and rule.num_value is not None and float(value) < rule.num_value
+        return is_num and rule.value.num is not None and float(value) < rule.value.num
     return False
 
 
 def test_new_assignments_brute_force(spark, sf001, scratch):
     at_ms = 1773619200000      # 2026-03-16T00:00:00Z
-    tests = [t for t in XO.load_configs(spark.read.parquet(f"{sf001}/experiments.parquet")) if t.active_at(at_ms)]
+    configs = spark.read.parquet(f"{sf001}/experiments.parquet")
+    active = {r["test_name"] for r in XO.active_experiments(configs, "2026-03-16T00:00:00Z").collect()}
+    tests = [t for t in XO.current_configs(configs).collect() if t.test_name in active]
     attrs = X._attributes(spark, sf001).collect()
     judged = {}
     for a in sorted(attrs, key=lambda a: (a["last_seen"] is not None, a["last_seen"] or 0, a["device_id"] or "")):
@@ -203,7 +205,7 @@ def test_new_assignments_brute_force(spark, sf001, scratch):
     expected = set()
     for uid, a in judged.items():
         for t in tests:
-            if (uid, t.test_name) in stored or not all(_rule_holds(r, a) for r in t.rules):
+            if (uid, t.test_name) in stored or not all(_rule_holds(r, a) for r in t.targeting_rules or []):
                 continue
             h = signed_abs(string_hash_unsigned(f"{uid}_{t.test_name}"))
             if not (h % 100) < t.traffic_allocation * 100:

@@ -53,7 +53,7 @@ def test_experiment_decisions(spark, sf001):
     by_test = {}
     for r in rows:
         by_test.setdefault(r["test_name"], []).append(r)
-    for test in XO.load_configs(spark.read.parquet(f"{sf001}/experiments.parquet")):
+    for test in XO.current_configs(spark.read.parquet(f"{sf001}/experiments.parquet")).collect():
         of = {r["variant_id"]: r for r in by_test[test.test_name]}
         assert len(of) == len(test.variants)
         counts = []
