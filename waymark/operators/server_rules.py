@@ -201,3 +201,31 @@ def detect_fraud(gps: DataFrame, rules: ServerRules = SERVER,
     """All six server rules over every fix: one row per fix and firing rule."""
     feats = rule_features(gps, rules, split)
     return detect_fraud_alerts(feats, rules).select(*ALERT_COLUMNS)
+
+
+def alerts_at_thresholds(features: DataFrame, factors: list[float], rules: ServerRules = SERVER) -> DataFrame:
+    """Alerts of the four rules with a tunable threshold, at each multiple of it.
+
+    ``alert_type`` is followed by the factor's place in ``factors``, so that alerts of
+    different thresholds have cooldowns of their own."""
+    measured = {
+        "impossible_speed": (F.col("speed_kmh"), F.col("dt_s") > rules.speed_min_dt_s),
+        "teleportation": (F.col("distance_km"), F.col("dt_s") < rules.teleport_max_dt_s),
+        "rapid_location_updates": (F.col("updates_in_window"), F.lit(True)),
+        "poor_gps_accuracy": (F.col("accuracy"), F.lit(True)),
+    }
+    alerts = []
+    for name, threshold in tunable_thresholds(rules).items():
+        value, other = measured[name]
+        for place, factor in enumerate(factors):
+            risk = _rule_columns(name, rules)["risk_score"]
+            if name == "impossible_speed":  # the risk is how far the speed is beyond the threshold
+                risk = F.least(F.lit(rules.speed_risk_cap), value + (threshold - threshold * factor))
+            alerts.append(F.when((value > threshold * factor) & other, F.struct(
+                F.lit(f"{name} {place}").alias("alert_type"), risk.cast("double").alias("risk_score"))))
+    return features.select("seq", "user_id", "timestamp", F.inline(F.array_compact(F.array(*alerts))))
+
+
+def tunable_thresholds(rules: ServerRules = SERVER) -> dict[str, float]:
+    return {"impossible_speed": rules.max_speed_kmh, "teleportation": rules.teleport_km,
+            "rapid_location_updates": float(rules.rapid_updates), "poor_gps_accuracy": rules.accuracy_m}

@@ -76,6 +76,19 @@ def explored_tiles(first_visits: DataFrame, zoom: int = geo.DEFAULT_ZOOM) -> Dat
                     F.floor(F.col("timestamp") / 1000).cast("bigint").alias("date"))
 
 
+def settle_claims(claims: DataFrame, visits: DataFrame, risky: DataFrame) -> DataFrame:
+    """Who holds each claimed tile once visits by ``risky`` fixes (``seq``) don't count.
+
+    The player's first visit that counts holds the tile: that of the claim (``upheld``),
+    a later one (``replaced``), or none (``revoked``)."""
+    clean = visits.join(risky, "seq", "left_anti").groupBy(*USER_TILE).agg(F.min(F.struct("timestamp", "seq")).alias("_holder"))
+    held = claims.select("seq", *USER_TILE).join(clean, USER_TILE, "left")
+    outcome = (F.when(F.col("_holder").isNull(), "revoked").when(F.col("_holder.seq") == F.col("seq"), "upheld")
+               .otherwise("replaced"))
+    return held.select("seq", *USER_TILE, outcome.alias("outcome"), F.col("_holder.seq").alias("holder_seq"),
+                       F.col("_holder.timestamp").alias("held_since"))
+
+
 def merge_explored_tiles(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     """Idempotent merge: one row per player and tile; an existing row wins,
     otherwise the incoming row with the smallest date (exact repeats collapse)."""

@@ -223,6 +223,26 @@ def audit_tile_claims(spark: SparkSession, tables_dir: str, disputed_from: float
                                "server_risk": risk, "disputed": risk >= disputed_from})
 
 
+def settle_tile_claims(spark: SparkSession, tables_dir: str, disputed_from: float = 80.0, out_dir: str | None = None) -> DataFrame:
+    """Revoke tiles gained by cheating, unless the player later reached them honestly.
+
+    Fixes that the server's rules give a risk of at least ``disputed_from`` gain no tiles.
+    Returns the outcome of every claim. ``explored_tiles`` and ``tile_pyramid`` under
+    ``out_dir`` are the corrected ones; tiles that the store held before have no claim and stay."""
+    out_dir = out_dir or new_run_folder(spark, "settled-claims")
+    run_record_locations(spark, tables_dir, f"{out_dir}/recorded")
+    recorded = lambda name: spark.read.parquet(f"{out_dir}/recorded/{name}")
+    risky = R.detect_fraud(_gps(spark, tables_dir)).where(F.col("risk_score") >= disputed_from).select("seq").distinct()
+    TL.settle_claims(recorded("tile_claims"), recorded("visits"), risky).write.parquet(f"{out_dir}/settled_claims")
+    settled = spark.read.parquet(f"{out_dir}/settled_claims")
+    holders = settled.where("outcome != 'revoked'").select(
+        F.col("holder_seq").alias("seq"), *TL.USER_TILE, F.col("held_since").alias("timestamp"))
+    TL.explored_tiles(holders).write.parquet(f"{out_dir}/explored_tiles")
+    held = TL.merge_explored_tiles(spark.read.parquet(f"{out_dir}/explored_tiles"), read_table(spark, tables_dir, "known_tiles"))
+    TL.tile_pyramid(held).write.parquet(f"{out_dir}/tile_pyramid")
+    return settled
+
+
 ERASE_TABLES = ["known_tiles", "gps_fixes", "assignments"]
 
 

@@ -4,10 +4,12 @@ rules, alert cooldowns, severity, notification messages and daily counts."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from waymark.operators import alerts as A
 from waymark.operators import server_rules as R
 from waymark.operators import trajectory as TR
+from waymark.session import shared_root
 from waymark.sources.tables import read_table
 
 
@@ -77,6 +79,25 @@ def alert_counts_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.alert_counts_by_type(emitted_alerts(spark, tables_dir))
 
 
+FACTORS = [0.5, 0.75, 1.0, 1.5, 2.0, 3.0]
+
+
+def sweep_fraud_thresholds(spark: SparkSession, tables_dir: str, factors: list[float] | None = None) -> DataFrame:
+    """What the server rules would flag and send at multiples of their thresholds.
+
+    Fixes are read and judged once for all thresholds. Rules that never fire have a row of zeros."""
+    factors = FACTORS if factors is None else factors
+    shared_root(spark)
+    alerts = R.alerts_at_thresholds(_features(spark, tables_dir), factors).checkpoint()
+    flagged = alerts.groupBy("alert_type").agg(F.count(F.lit(1)).alias("flagged_fixes"), F.count_distinct("user_id").alias("flagged_players"))
+    emitted = A.throttle_alerts(alerts).groupBy("alert_type").agg(F.count(F.lit(1)).alias("emitted_alerts"))
+    grid = spark.createDataFrame(
+        [(f"{name} {place}", name, float(factor), threshold * factor) for name, threshold in R.tunable_thresholds().items()
+         for place, factor in enumerate(factors)], "alert_type string, rule string, factor double, threshold double")
+    rows = grid.join(flagged, "alert_type", "left").join(emitted, "alert_type", "left")
+    return rows.fillna(0).select(F.col("rule").alias("alert_type"), "factor", "threshold", "flagged_fixes", "flagged_players", "emitted_alerts")
+
+
 # The same results as SQL statements (DuckDB dialect). The rules are stated with self-joins over
 # each player's fix ranks rather than window frames.
 
