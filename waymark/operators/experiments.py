@@ -252,3 +252,37 @@ def judge_experiments(experiments: DataFrame, stored: DataFrame, conversions: Da
     return rows.withColumn("split_chi2", F.when(chi2 < 1e-9, 0.0).otherwise(chi2)).select(
         *key, "variant_name", "primary_metric", "users", "converted", "conversion_rate", "lift",
         _two_sided("_z").alias("p_value"), "expected_users", "split_chi2")
+
+
+def measure_impact(experiments: DataFrame, assignments: DataFrame, locations: DataFrame, period: tuple[int, int],
+                   span_ms: int) -> DataFrame:
+    """Per test and variant, how many tiles players explored within ``span_ms`` before and after
+    they were assigned, and how far the variant's mean lies from the first variant's.
+
+    Players who explored much before also do so afterwards. That part is taken out with a
+    regression over all players of the test, which leaves a smaller error. Only players
+    whose two spans lie inside ``period`` (epoch milliseconds) count."""
+    key, time = ["test_name", "variant_id"], F.col("assignment_timestamp")
+    variants = current_configs(experiments).select("test_name", F.posexplode("variants").alias("_place", "_v")).select(
+        "test_name", F.col("_v.variant_id").alias("variant_id"), F.col("_v.variant_name").alias("variant_name"), "_place")
+    players = (stored_assignments(assignments).where((time - span_ms >= period[0]) & (time + span_ms <= period[1]))
+               .select("user_id", *key, "assignment_timestamp").join(variants.select(*key), key, "left_semi"))
+    tile = ["tile_x", "tile_y", "tile_z"]
+    near = (locations.select("user_id", "timestamp", *tile).dropna().where(F.col("timestamp").between(*period))
+            .join(players, "user_id").where((F.col("timestamp") >= time - span_ms) & (F.col("timestamp") < time + span_ms)))
+    # a row per player, test and tile first, so that no player's events meet in one task
+    tiles = near.groupBy("user_id", "test_name", *tile).agg(
+        F.max((F.col("timestamp") < time).cast("int")).alias("before"), F.max((F.col("timestamp") >= time).cast("int")).alias("after"))
+    counts = tiles.groupBy("user_id", "test_name").agg(F.sum("before").alias("before"), F.sum("after").alias("after"))
+    explored = players.join(counts, ["user_id", "test_name"], "left").fillna(0, ["before", "after"]).checkpoint()
+    slope = explored.groupBy("test_name").agg(F.coalesce(
+        F.try_divide(F.covar_pop("before", "after"), F.var_pop("before")), F.lit(0.0)).alias("_slope"))
+    means = explored.join(slope, "test_name").withColumn("_adjusted", F.col("after") - F.col("_slope") * F.col("before")).groupBy(*key).agg(
+        F.count(F.lit(1)).alias("players"), F.avg("before").alias("mean_before"), F.avg("after").alias("mean_after"),
+        F.avg("_adjusted").alias("_mean"), F.when(F.count(F.lit(1)) > 1, F.var_samp("_adjusted") / F.count(F.lit(1))).alias("_error"))
+    rows = variants.join(means, key, "left").fillna(0, ["players"])
+    base = lambda name: F.first(name).over(Window.partitionBy("test_name").orderBy("_place"))  # a row per variant
+    against = lambda value: F.when(F.col("_place") > 0, F.when(F.abs(value) < 1e-9, 0.0).otherwise(value))
+    return rows.select(*key, "variant_name", "players", "mean_before", "mean_after",
+                       against(F.col("_mean") - base("_mean")).alias("effect"),
+                       against(F.sqrt(F.col("_error") + base("_error"))).alias("std_error"))

@@ -254,11 +254,14 @@ def serving_extracts(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DA
     """Write the serving extracts of ``day`` and report the lines written per extract."""
     out_dir = out_dir or new_run_folder(spark, "serving-extracts")
     arrivals = E.arrivals_of_day(spark, tables_dir, day)
-    in_day = split_day(arrivals, day)[0]
-    locations, actions = C.location_events(in_day), C.user_actions(in_day)
-    suspicious = C.suspicious_activities(in_day)
-    daily = S.session_and_daily(locations, actions)[3]
-    written = write_serving_extracts(out_dir, day, locations, actions, suspicious, daily, files)
+    in_day = split_day(arrivals, day)[0].persist(StorageLevel.MEMORY_AND_DISK)  # read by every extract
+    try:
+        locations, actions = C.location_events(in_day), C.user_actions(in_day)
+        suspicious = C.suspicious_activities(in_day)
+        daily = S.session_and_daily(locations, actions)[3]
+        written = write_serving_extracts(out_dir, day, locations, actions, suspicious, daily, files)
+    finally:
+        in_day.unpersist()
     return spark.createDataFrame([(k, int(v)) for k, v in written.items()], "extract string, rows bigint")
 
 

@@ -9,10 +9,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waymark.functions.timeparts import parse_instant_ms
+from waymark.functions.timeparts import DAY_MS, parse_instant_ms
 from waymark.operators import experiments as X
+from waymark.operators.curated import location_events
 from waymark.operators.events import user_action_events
-from waymark.session import new_run_folder
+from waymark.session import new_run_folder, shared_root
 from waymark.sources.tables import read_table
 
 DEFAULT_AT = "2026-03-16T00:00:00Z"
@@ -148,6 +149,15 @@ def judge_experiments(spark: SparkSession, tables_dir: str) -> DataFrame:
                                _conversions(spark, tables_dir))
 
 
+def measure_experiment_impact(spark: SparkSession, tables_dir: str, start: str = "2026-03-02", end: str = "2026-03-30",
+                              days: int = 7) -> DataFrame:
+    """How each variant changes the tiles that players explore in the ``days`` after they were assigned."""
+    shared_root(spark)
+    return X.measure_impact(_t(spark, tables_dir, "experiments"), _t(spark, tables_dir, "assignments"),
+                            location_events(_t(spark, tables_dir, "game_events")),
+                            (parse_instant_ms(start), parse_instant_ms(end)), days * DAY_MS)
+
+
 def attribute_conversions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Attribute conversion calls and emit one ``ab_test_conversion`` action each."""
     out_dir = out_dir or new_run_folder(spark, "conversions")
