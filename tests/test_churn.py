@@ -4,6 +4,7 @@ import os
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
@@ -36,6 +37,13 @@ def test_scores_foretell_the_next_week(spark, scratch):
     assert spark.read.parquet(os.path.join(scratch, "quality")).first()["ranked_right"] > 0.5
 
 
+def test_scores_in_a_session_with_observed_queries(spark, sf0001):
+    observed = Observation()
+    spark.range(3).observe(observed, F.count(F.lit(1)).alias("n")).collect()
+    assert observed.get == {"n": 3}
+    assert predict_churn(spark, sf0001).collect()
+
+
 def test_little_history_still_gives_chances(spark, sf0001):
     for at in ("2026-03-03T00:00:00Z", "2000-01-01T00:00:00Z"):
         rows = predict_churn(spark, sf0001, at).collect()

@@ -43,13 +43,17 @@ def snapshots(events: DataFrame, times: list[int]) -> DataFrame:
     return rows.select("user_id", F.inline("_all")).where(F.col("last_seen") >= F.col("at") - RECENT_DAYS * DAY_MS)
 
 
-def fit(labelled: DataFrame) -> PipelineModel | None:
-    """A logistic regression; none if the players are too few to show both outcomes."""
+def fit(labelled: DataFrame, path: str) -> PipelineModel | None:
+    """A logistic regression, saved in ``path``; none if the players are too few to show both outcomes.
+
+    The saved model is returned: a newly trained one refers to its session, which can't be sent to
+    executors once any query of the session was observed."""
     if labelled.select("stayed_away").distinct().count() < 2:
         return None
     steps = [VectorAssembler(inputCols=FEATURES, outputCol="raw"), StandardScaler(inputCol="raw", outputCol="scaled", withMean=True),
              LogisticRegression(featuresCol="scaled", labelCol="stayed_away", regParam=0.001)]
-    return Pipeline(stages=steps).fit(labelled)
+    Pipeline(stages=steps).fit(labelled).write().overwrite().save(path)
+    return PipelineModel.load(path)
 
 
 def scored(model: PipelineModel | None, players: DataFrame, labelled: DataFrame) -> DataFrame:

@@ -33,10 +33,8 @@ def predict_churn(spark: SparkSession, tables_dir: str, at: str = "2026-03-23T00
     past, current = players.where(F.col("at") < now), players.where(F.col("at") == now)
 
     earlier = past.where(F.col("at") <= latest - C.AWAY_DAYS * DAY_MS)  # their weeks end before the held-out one begins
-    C.quality(C.scored(C.fit(earlier), past.where(F.col("at") == latest), earlier)).write.mode("overwrite").parquet(f"{out_dir}/quality")
+    tested = C.fit(earlier, new_run_folder(spark, "churn-test"))
+    C.quality(C.scored(tested, past.where(F.col("at") == latest), earlier)).write.mode("overwrite").parquet(f"{out_dir}/quality")
     log.info("churn model on the held-out week: %s", spark.read.parquet(f"{out_dir}/quality").first())
 
-    model = C.fit(past)
-    if model is not None:
-        model.write().overwrite().save(f"{out_dir}/model")
-    return C.scored(model, current, past).select("user_id", "last_seen", "churn_probability")
+    return C.scored(C.fit(past, f"{out_dir}/model"), current, past).select("user_id", "last_seen", "churn_probability")
