@@ -59,3 +59,14 @@ def test_slices_end_between_words(monkeypatch):
 def test_circular_forms_are_refused(spark):
     with pytest.raises(ValueError):
         spelling.spelling_variants(spark.createDataFrame([("a",)], "text string"), ratio=1)
+
+
+def test_words_are_not_sent_through_the_driver(spark, capsys):
+    # made up: few words, which a join would broadcast if it might
+    docs = spark.createDataFrame([("where whera where where where where whera whera there there there",)], "text string")
+    words = spelling.count_words(docs)
+    for rows in (spelling.spelling_variants(docs), spelling.near_words(words)):
+        assert rows.count()
+        rows.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan

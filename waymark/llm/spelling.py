@@ -4,6 +4,9 @@ Letters are hashed to a few symbols. Two words that are one edit apart are at mo
 edit apart in symbols too, so each word's whole one-edit neighbourhood in symbols is
 looked up among the vocabulary's reduced words. Few symbols keep that neighbourhood
 small. What meets there is compared letter by letter.
+
+The vocabulary grows with the texts, so tables of words are merged by the executors and
+never sent as a whole to all of them, which would take them through the driver's memory.
 """
 
 from __future__ import annotations
@@ -151,7 +154,7 @@ def near_words(words: DataFrame) -> DataFrame:
             yield found()
 
     variants = vocabulary.select("near").mapInArrow(look_around, "key long, word string")
-    return (variants.join(vocabulary, F.col("key") == F.col("reduced"))
+    return (variants.join(vocabulary.hint("merge"), F.col("key") == F.col("reduced"))
             .filter(F.levenshtein("word", "near", 1) == 1).select("word", "near", "near_n"))
 
 
@@ -164,7 +167,7 @@ def last_forms(forms: DataFrame) -> DataFrame:
     paths = stored(forms.select("word", F.col("form").alias("root"), F.lit(True).alias("open")), "forms")
     while paths.filter("open").limit(1).count():
         further = paths.select(F.col("word").alias("_from"), F.col("root").alias("_to"))
-        longer = paths.join(further, F.col("root") == F.col("_from"), "left").select(
+        longer = paths.join(further.hint("merge"), F.col("root") == F.col("_from"), "left").select(
             "word", F.coalesce("_to", "root").alias("root"), F.col("_to").isNotNull().alias("open"))
         old, paths = paths, stored(longer, "forms")
         discard(old)
@@ -184,12 +187,12 @@ def spelling_variants(docs: DataFrame, text: str = "text", letters: int = 5, tim
     words = stored(count_words(docs, text, letters, times), "words")
     near = near_words(words).groupBy("word").agg(
         F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), F.col("near").alias("form"))).alias("best"))
-    joined = words.join(near.withColumnRenamed("word", "_word"), F.col("word") == F.col("_word"), "left")
+    joined = words.join(near.withColumnRenamed("word", "_word").hint("merge"), F.col("word") == F.col("_word"), "left")
     most = -F.col("best.less")
     chosen = most >= ratio * F.col("n")
     all_words = stored(joined.select("word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
                                      F.when(chosen, F.col("best.form")).alias("form"), F.when(chosen, most).alias("form_n")), "near-words")
     discard(words)
     roots = last_forms(all_words.filter("form is not null")).withColumnRenamed("word", "_word")
-    return all_words.join(roots, F.col("word") == F.col("_word"), "left").select(
+    return all_words.join(roots.hint("merge"), F.col("word") == F.col("_word"), "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
