@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from waymark.llm import exact_dedup, near_dedup, repeats
 
@@ -86,6 +87,13 @@ def test_links_that_no_bucket_finds(spark, monkeypatch):
     assert got == dict(enumerate(group))
 
 
+def test_shingles_of_all_documents_are_counted(spark):
+    # made up: many documents, each with a common and an own word
+    docs = spark.range(60_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("common own"), "id").alias("text"))
+    counts = near_dedup._frequencies(near_dedup._keyed(docs, "doc_id", "text"), 1)
+    assert counts.sum() == 120_000 and counts.max() >= 60_000
+
+
 def test_rows_without_or_with_the_same_id(spark):
     # made up: near copies of one text without an id or with one that another text has, and columns with inner names
     text = [f"w{k}" for k in range(60)]
