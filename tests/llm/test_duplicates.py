@@ -63,8 +63,9 @@ def test_near_groups(docs, rows):
     assert near_dedup.near_duplicates(docs.limit(0)).count() == 0
 
 
-def test_links_that_no_bucket_finds(spark, monkeypatch):
-    # made up: texts from one template, a little too different from each other, and a near copy of every tenth
+def template_texts():
+    """Texts by number and their groups. Made up: texts from one template, a little too different from
+    each other, and a near copy of every tenth."""
     random, texts = np.random.default_rng(5), []
     for i in range(600):
         own = {int(k): f"own{i}x{k}" for k in random.choice(200, 25, replace=False)}
@@ -80,11 +81,34 @@ def test_links_that_no_bucket_finds(spark, monkeypatch):
             old, new = max(group[i], group[j]), min(group[i], group[j])
             group = [new if g == old else g for g in group]
     assert 50 < len(sets) - len(set(group)) < 100
-    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    return [(i, " ".join(t)) for i, t in enumerate(texts)], dict(enumerate(group))
+
+
+def test_links_that_no_bucket_finds(spark, monkeypatch):
+    texts, group = template_texts()
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
     monkeypatch.setattr(near_dedup, "candidate_pairs", lambda *_: spark.createDataFrame([], "a long, b long"))
     monkeypatch.setattr(near_dedup, "SPLIT", 200)  # several tasks for each shingle of the template
     got = {r["doc_id"]: r["component_id"] for r in near_dedup.near_duplicates(docs, words=1).collect()}
-    assert got == dict(enumerate(group))
+    assert got == group
+
+
+def test_families_are_compared_throughout(spark, monkeypatch):
+    texts, group = template_texts()
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+
+    def star(nodes):
+        return nodes.crossJoin(nodes.agg(F.min("node").alias("a"))).filter("a < node").select("a", F.col("node").alias("b"))
+
+    def none_left(nodes, found, *_):
+        assert found.select("component").distinct().count() == 1
+        return spark.createDataFrame([], "a long, b long")
+
+    monkeypatch.setattr(near_dedup, "candidate_pairs", star)
+    monkeypatch.setattr(near_dedup, "missing_pairs", none_left)
+    monkeypatch.setattr(near_dedup, "BLOCK", 50_000)  # several tasks for the family
+    got = {r["doc_id"]: r["component_id"] for r in near_dedup.near_duplicates(docs, words=1).collect()}
+    assert got == group
 
 
 def test_shingles_of_all_documents_are_counted(spark):
