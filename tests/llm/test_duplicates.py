@@ -152,3 +152,20 @@ def test_repeated_strings(docs, rows):
     got = repeats.remove_repeats(docs).collect()
     assert Counter((r["doc_id"], r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in got) == want
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_texts_are_shuffled_once_to_remove_repeats(spark):
+    # made up: two documents share a passage, and one has a repeated row
+    passage = " ".join(str(k) for k in range(300))
+    docs = spark.createDataFrame([(1, "first " + passage), (2, "second " + passage), (2, "second " + passage), (None, "short")],
+                                 "doc_id long, text string")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        plan = repeats.remove_repeats(docs)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert any("ReusedExchange" in line and "text#" in line for line in plan.splitlines())
