@@ -137,6 +137,28 @@ def test_components_of_a_chain_and_a_star(spark):
     assert {(r["node"], r["component"]) for r in got} == {(i, 0) for i in range(1, 21)} | {(i, 100) for i in range(101, 130)}
 
 
+def test_few_links_are_joined_without_a_shuffle(spark, monkeypatch):
+    made, store = [], near_dedup.stored
+    monkeypatch.setattr(near_dedup, "stored", lambda rows, job: made.append(rows) or store(rows, job))
+    chain = spark.range(300).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    got = near_dedup.components(chain).collect()
+    assert {(r["node"], r["component"]) for r in got} == {(i, 0) for i in range(1, 301)} and len(got) == 300
+    assert not any("Exchange" in rows._jdf.queryExecution().executedPlan().toString() for rows in made)
+
+
+@pytest.mark.parametrize("edges", [7, 60])
+def test_components_over_several_blocks(spark, monkeypatch, edges):
+    monkeypatch.setattr(near_dedup, "EDGES", edges)
+    random = np.random.default_rng(edges)
+    pairs = [(int(a), int(b)) for a, b in random.integers(0, 400, (230, 2))] + [(500 + i, 501 + i) for i in range(40)]
+    least = {n: n for pair in pairs for n in pair}
+    for _ in least:  # as many passes as the longest path can need
+        for a, b in pairs:
+            least[a] = least[b] = min(least[a], least[b])
+    got = near_dedup.components(spark.createDataFrame(pairs, "a long, b long").repartition(5)).collect()
+    assert sorted((r["node"], r["component"]) for r in got) == sorted((n, c) for n, c in least.items() if n != c)
+
+
 def test_repeated_strings(docs, rows):
     texts = [(i, (t or "").encode()) for i, t in rows]
     seen = Counter(t[k:k + 400] for _, t in texts for k in range(len(t) - 399))
