@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import threading
 from collections import Counter
 
 import numpy as np
@@ -44,6 +45,15 @@ def test_counts_and_slices(spark, docs, libraries, monkeypatch):
     assert tokens.count_tokens(table.limit(0), path).count() == 0
 
 
+def test_encoding_starts_no_threads(docs, libraries, monkeypatch):
+    encoder = tokens.encoder(f"{libraries[2]}/byte_bpe_50k.json")
+    want = [libraries[0].encode(t or "", add_special_tokens=False).ids for _, t in docs]
+    start, started = threading.Thread.start, []
+    monkeypatch.setattr(threading.Thread, "start", lambda thread: started.append(thread) or start(thread))
+    assert [encoder.ids(t or "") for _, t in docs] == want and encoder.batch([t or "" for _, t in docs]) == want
+    assert not started
+
+
 def test_alignment(spark, docs, libraries, monkeypatch):
     monkeypatch.setattr(alignment, "BLOCK_CHARS", 20_000)
     monkeypatch.setattr(alignment, "LARGE", 6)
